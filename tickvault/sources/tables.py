@@ -29,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,8 +39,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``; a missing known table is empty."""
     path = table_path(data_dir, name)
-    if name in KNOWN_SCHEMAS and not _exists(spark, path):
+    if name in KNOWN_SCHEMAS and not exists(spark, path):
         return spark.createDataFrame([], KNOWN_SCHEMAS[name])
+    if name == "candles":
+        # a store keeps bars partitioned by interval and month; stating the
+        # schema fixes the partition columns' types and the column order
+        return spark.read.schema(schemas.CANDLES).parquet(path).select(*schemas.CANDLE_COLUMNS)
     return spark.read.parquet(path)
 
 
