@@ -73,16 +73,27 @@ def stored_in(stored: DataFrame, touched: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(touched), schemas.CANDLE_PARTITIONS, "left_semi")
 
 
-def merge_candles(spark: SparkSession, store: str, batch: DataFrame, as_of) -> DataFrame:
-    """Upsert winning bars into the store's bars; returns the whole new table."""
+def merge_candles(spark: SparkSession, store: str, batch: DataFrame,
+                  as_of) -> tuple[DataFrame, DataFrame]:
+    """Upsert winning bars into the store's bars.
+
+    Returns the whole new table and the (interval_type, month) partitions the
+    batch touched. An empty batch writes nothing.
+    """
     from tickvault.operators.merge import upsert_candles
     checkpoint_root(spark)
     batch = batch.checkpoint()          # the batch is used twice; cut its lineage once
+    touched = touched_partitions(batch).checkpoint()
     stored = read_table(spark, store, "candles")
-    part = stored_in(stored, touched_partitions(batch))
-    merged = upsert_candles(part, batch, as_of)
+    merged = upsert_candles(stored_in(stored, touched), batch, as_of)
     write_candles(merged, store)
-    return read_table(spark, store, "candles")
+    return read_table(spark, store, "candles"), touched
+
+
+def write_report(df: DataFrame, store: str, name: str) -> DataFrame:
+    """Write a run report (rejects, counts) next to the tables it describes."""
+    df.write.mode("overwrite").parquet(table_path(store, name))
+    return read_table(df.sparkSession, store, name)
 
 
 def replace_table(df: DataFrame, store: str, name: str) -> DataFrame:
