@@ -153,3 +153,103 @@ def sync_dividends(spark: SparkSession, data_dir: str, store: str | None = None,
     write_report(batch.groupBy("figi").agg(F.count(F.lit(1)).alias("dividends")),
                  store, "dividend_load_summary")
     return replace_table(merge.upsert_dividends(stored, batch, as_of), store, "dividends")
+
+
+# --- reference SQL (DuckDB dialect) for the default parameters ------------------
+
+def _sync_sql(series: str, per_request: bool = False) -> str:
+    """Stored bars after loading the ranges of ``series``.
+
+    ``series`` yields request_id, figi, interval_type, threshold (seconds),
+    start and ipo_date. With ``per_request`` the first request of a series
+    (by request_id) that loads any bar decides that series.
+    """
+    from tickvault.plans.feeds import NORMALIZE_CANDLES_SQL
+    from tickvault.plans.loads import _AS_OF, _candle_merge_sql
+    names = ", ".join(f"'{n}'" for n in intervals.NAMES)
+    normalized = NORMALIZE_CANDLES_SQL.replace(
+        "FROM (SELECT DISTINCT * FROM candle_feed)", "FROM f").replace(
+        "SELECT seq,", "SELECT request_id, seq,", 1)
+    chosen = """, c AS (SELECT figi, interval_type, MIN(request_id) AS request_id
+        FROM b GROUP BY figi, interval_type)""" if per_request else ""
+    final = ("SELECT b.* FROM b JOIN c USING (figi, interval_type, request_id)"
+             if per_request else "SELECT * FROM b")
+    return _candle_merge_sql(f"""
+WITH s AS ({series}),
+l AS (SELECT figi, interval_type, MAX(time) AS t FROM candles GROUP BY figi, interval_type),
+r AS (SELECT s.request_id, s.figi, s.interval_type,
+        COALESCE(l.t, CASE WHEN s.ipo_date IS NULL OR s.start >= CAST(s.ipo_date AS TIMESTAMP)
+                           THEN s.start ELSE CAST(s.ipo_date AS TIMESTAMP) END) AS rs
+      FROM s LEFT JOIN l ON l.figi = s.figi AND l.interval_type = s.interval_type
+      WHERE l.t IS NULL OR ({_AS_OF} - l.t) > to_seconds(s.threshold)),
+f AS (SELECT DISTINCT r.request_id, d.* FROM candle_feed d JOIN r
+      ON d.figi = r.figi AND d.interval_type = r.interval_type
+      AND CAST(d.time AS TIMESTAMP) >= r.rs AND CAST(d.time AS TIMESTAMP) < {_AS_OF}),
+n AS ({normalized}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY request_id, figi, time, interval_type ORDER BY seq DESC) AS rn FROM n)
+      WHERE rn = 1),
+v AS (SELECT *, (figi IS NULL OR length(figi) > 50 OR interval_type NOT IN ({names})
+        OR open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL
+        OR volume IS NULL) AS bad FROM w),
+cut AS (SELECT request_id, figi, interval_type, MIN(time) AS bt FROM v WHERE bad
+        GROUP BY request_id, figi, interval_type),
+b AS (SELECT v.* FROM v LEFT JOIN cut USING (request_id, figi, interval_type)
+      WHERE NOT v.bad AND (cut.bt IS NULL OR v.time < cut.bt)){chosen}
+SELECT figi, time, open_price, high_price, low_price, close_price, volume, interval_type
+FROM ({final}) AS chosen_bars
+""")
+
+
+def _interval_values() -> str:
+    return ", ".join(f"('{i.name}', {i.threshold_seconds})" for i in intervals.INTERVALS)
+
+
+_SQL_UNIVERSE = ("SELECT 0 AS request_id, u.figi, v.name AS interval_type, v.threshold, "
+                 "TIMESTAMP '2021-01-15 00:00:00' AS start, u.ipo_date "
+                 "FROM instruments u JOIN (VALUES {values}) v(name, threshold) ON TRUE "
+                 "WHERE u.trading_status = 'normal_trading' AND u.enabled{only}")
+
+SYNC_CANDLES_SQL = _sync_sql(_SQL_UNIVERSE.format(
+    values=_interval_values(), only=" AND v.name = 'CANDLE_INTERVAL_1_MIN'"))
+
+SYNC_ALL_INTERVALS_SQL = _sync_sql(_SQL_UNIVERSE.format(values=_interval_values(), only=""))
+
+
+def _selected_series_sql() -> str:
+    labels = " ".join(f"WHEN '{i.label}' THEN '{i.name}'" for i in intervals.INTERVALS)
+    return f"""
+SELECT * FROM (
+  SELECT r.request_id, r.figi, CASE r.interval {labels} END AS interval_type, v.threshold,
+    COALESCE(CASE WHEN regexp_full_match(r.start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN CAST(try_strptime(r.start_date, '%Y-%m-%d') AS TIMESTAMP) END,
+             TIMESTAMP '2021-01-15 00:00:00') AS start,
+    i.ipo_date, i.trading_status
+  FROM load_requests r
+  LEFT JOIN instruments i ON i.figi = r.figi
+  LEFT JOIN (VALUES {_interval_values()}) v(name, threshold)
+    ON v.name = CASE r.interval {labels} END)
+WHERE trading_status = 'normal_trading' AND interval_type IS NOT NULL
+  AND start <= TIMESTAMP '2026-01-15 00:00:00'
+"""
+
+
+SYNC_SELECTED_SQL = _sync_sql(_selected_series_sql(), per_request=True)
+
+
+def _sync_dividends_sql() -> str:
+    from tickvault.plans.feeds import NORMALIZE_DIVIDENDS_SQL
+    from tickvault.plans.loads import _STORED_DIVIDENDS, _dividend_batch_sql, _dividend_merge_sql
+    rows = NORMALIZE_DIVIDENDS_SQL.replace("FROM (SELECT DISTINCT * FROM dividend_feed)", f"""
+FROM (SELECT DISTINCT d.* FROM dividend_feed d JOIN (
+  SELECT u.figi, COALESCE(MAX(s.payment_date) + INTERVAL 24 HOUR,
+                          TIMESTAMPTZ '2021-01-15 00:00:00+00') AS rs
+  FROM instruments u LEFT JOIN ({_STORED_DIVIDENDS}) s ON s.figi = u.figi
+  WHERE u.trading_status = 'normal_trading' AND u.enabled AND u.instrument_type = 'share'
+  GROUP BY u.figi) r
+  ON d.figi = r.figi AND d.payment_date >= r.rs
+     AND d.payment_date <= TIMESTAMPTZ '2026-01-15 00:00:00+00')""")
+    return _dividend_merge_sql(_dividend_batch_sql(rows))
+
+
+SYNC_DIVIDENDS_SQL = _sync_dividends_sql()
