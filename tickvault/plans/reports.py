@@ -236,3 +236,29 @@ SELECT i.figi, i.ticker, i.name, i.instrument_type, i.currency, i.lot_size,
        COALESCE(l.t, i.last_loaded_time) AS last_loaded_time, i.enabled
 FROM instruments i LEFT JOIN latest l ON l.figi = i.figi
 """
+
+
+def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve coarser intervals derived from stored one-minute bars."""
+    from tickvault.operators.resample import resample_candles as resample
+    return resample(_read(spark, data_dir, "candles"))
+
+
+def _resample_sql() -> str:
+    from tickvault import intervals
+    parts = []
+    for i in intervals.COARSER:
+        if i.calendar_unit:
+            bucket = f"date_trunc('{i.calendar_unit}', time)"
+        else:
+            us = i.bucket_minutes * 60_000_000
+            bucket = f"make_timestamp((epoch_us(time) // {us}) * {us})"
+        parts.append(f"""
+SELECT figi, '{i.name}' AS interval_type, {bucket} AS time, arg_min(open_price, time) AS open_price,
+  MAX(high_price) AS high_price, MIN(low_price) AS low_price,
+  arg_max(close_price, time) AS close_price, CAST(SUM(volume) AS BIGINT) AS volume
+FROM candles WHERE interval_type = 'CANDLE_INTERVAL_1_MIN' GROUP BY figi, {bucket}""")
+    return " UNION ALL ".join(parts)
+
+
+RESAMPLE_CANDLES_SQL = _resample_sql()

@@ -106,3 +106,32 @@ def replace_table(df: DataFrame, store: str, name: str) -> DataFrame:
     staged = df.checkpoint()
     staged.write.mode("overwrite").parquet(table_path(store, name))
     return read_table(df.sparkSession, store, name)
+
+
+def rewrite_candles(bars: DataFrame, store: str) -> DataFrame:
+    """Replace the store's bars with ``bars`` as a whole new table.
+
+    Used when partitions must disappear (retention, deletes that empty a
+    month): Spark's static overwrite removes the old partitions, and the new
+    rows are checkpointed first because they are read from the table being
+    replaced.
+    """
+    spark = bars.sparkSession
+    checkpoint_root(spark)
+    staged = bars.checkpoint()
+    write_candles(staged, store, whole=True)
+    return read_table(spark, store, "candles")
+
+
+def partition_sizes(bars: DataFrame) -> DataFrame:
+    """Rows and data-file bytes of every (interval_type, month) partition.
+
+    Bytes come from the hidden ``_metadata`` column, counted once per file.
+    """
+    per_file = (bars.select("interval_type", "month", F.col("_metadata.file_path").alias("_f"),
+                            F.col("_metadata.file_size").alias("_size"))
+                .groupBy("interval_type", "month", "_f")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")))
+    return (per_file.groupBy("interval_type", "month")
+            .agg(F.sum("_rows").cast("bigint").alias("bars"), F.sum("_size").cast("bigint").alias("bytes"))
+            .orderBy(F.desc("bytes"), F.asc("interval_type"), F.asc("month")))
