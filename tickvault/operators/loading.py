@@ -33,7 +33,7 @@ def due_requests(series: DataFrame, candles: DataFrame, start, as_of) -> DataFra
 def fetched_winners(feed: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, the winning normalized bar of each key in its range, with reasons."""
     rows = candle_fetch(feed, requests)
-    bars = normalize_candles(rows)
+    bars = normalize_candles(rows, once=False)
     winners = latest_per_key(bars, schemas.CANDLE_KEY)
     checked = with_candle_reasons(winners)
     r = requests.select("request_id", "figi", "interval_type", "range_start", "range_end")

@@ -126,9 +126,9 @@ def dividend_range_scan(spark: SparkSession, data_dir: str, start="2024-01-01 00
 
 def _accepted_feed_batch(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Winning accepted bars of a whole feed, and the rejected rows."""
-    checked = validate.with_candle_reasons(normalize.normalize_candles(feed))
+    checked = validate.with_candle_reasons(normalize.normalize_candles(feed, once=False))
     batch = merge.candle_batch(validate.accepted(checked))
-    return batch, validate.rejected(checked)
+    return batch, validate.rejected(checked).dropDuplicates(["seq"])
 
 
 def upsert_candles(spark: SparkSession, data_dir: str, store: str | None = None,
