@@ -151,9 +151,12 @@ def write_monthly_partitions(spark: SparkSession, data_dir: str, store: str | No
     table, touched = merge_candles(spark, store, batch, as_of)
     counts = table.groupBy("interval_type", "month").agg(F.count(F.lit(1)).alias("bars"))
     marks = touched.withColumn("touched", F.lit(True))
+    # one row per partition; materialized so later writes to the store cannot
+    # invalidate the files it was computed from
     return (counts.join(F.broadcast(marks), ["interval_type", "month"], "left")
             .select("interval_type", "month", "bars",
-                    F.coalesce(F.col("touched"), F.lit(False)).alias("touched")))
+                    F.coalesce(F.col("touched"), F.lit(False)).alias("touched"))
+            .checkpoint())
 
 
 def _with_source_id(batch: DataFrame, sources: DataFrame) -> DataFrame:
