@@ -24,10 +24,19 @@ def with_intervals(universe: DataFrame, names: list[str]) -> DataFrame:
     return universe.withColumn("interval_type", F.explode(F.array(*[F.lit(n) for n in names])))
 
 
-def series_last_time(candles: DataFrame, names: list[str]) -> DataFrame:
-    """Newest stored bar time per (figi, interval_type) of the given intervals."""
-    return (candles.where(F.col("interval_type").isin(names))
-            .groupBy("figi", "interval_type").agg(F.max("time").alias("last_time")))
+def series_last_time(candles: DataFrame, names: list[str] | DataFrame) -> DataFrame:
+    """Newest stored bar time per (figi, interval_type) of the given intervals.
+
+    ``names`` is a list or a DataFrame with an ``interval_type`` column; the
+    latter is applied as a broadcast semi join (at most 13 rows), which lets
+    a partitioned store skip the other intervals' folders at run time.
+    """
+    if isinstance(names, DataFrame):
+        wanted = F.broadcast(names.select("interval_type").distinct())
+        bars = candles.join(wanted, "interval_type", "left_semi")
+    else:
+        bars = candles.where(F.col("interval_type").isin(names))
+    return bars.groupBy("figi", "interval_type").agg(F.max("time").alias("last_time"))
 
 
 def load_ranges(series: DataFrame, candles: DataFrame, start, as_of) -> DataFrame:
@@ -37,8 +46,7 @@ def load_ranges(series: DataFrame, candles: DataFrame, start, as_of) -> DataFram
     stored bars the range starts at the newest one, so it is re-read;
     without, at the later of the start and the IPO date. It ends at ``as_of``.
     """
-    names = [r for r in intervals.NAMES]
-    last = series_last_time(candles, names)
+    last = series_last_time(candles, series)
     own_start = (F.col("start").cast("timestamp_ntz") if "start" in series.columns
                  else as_wall_clock(start))
     first = F.greatest(own_start, F.col("ipo_date").cast("timestamp_ntz"))

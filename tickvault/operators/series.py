@@ -51,6 +51,16 @@ def dedup_dividends(dividends: DataFrame) -> DataFrame:
     ])
 
 
+def _volume_since(candles: DataFrame, as_of, days: int, interval_type: str | None) -> DataFrame:
+    """Summed volume per figi of bars with time >= as_of - days."""
+    since = as_wall_clock(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
+    cond = (F.col("time") >= since) & (F.col("month") >= F.date_format(since, "yyyy_MM"))
+    if interval_type is not None:
+        cond = cond & (F.col("interval_type") == interval_type)
+    return (candles.where(cond).groupBy("figi")
+            .agg(F.sum("volume").cast("bigint").alias("total_volume")))
+
+
 def top_volume(candles: DataFrame, as_of, days: int = 30, k: int = 20,
                interval_type: str | None = None) -> DataFrame:
     """The k instruments with the largest summed volume since ``as_of - days``.
@@ -59,12 +69,7 @@ def top_volume(candles: DataFrame, as_of, days: int = 30, k: int = 20,
     original report does. The sort keeps only k rows per task (take-ordered),
     never a full sort of all instruments.
     """
-    since = as_wall_clock(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    cond = (F.col("time") >= since) & (F.col("month") >= F.date_format(since, "yyyy_MM"))
-    if interval_type is not None:
-        cond = cond & (F.col("interval_type") == interval_type)
-    return (candles.where(cond).groupBy("figi")
-            .agg(F.sum("volume").cast("bigint").alias("total_volume"))
+    return (_volume_since(candles, as_of, days, interval_type)
             .orderBy(F.desc("total_volume"), F.asc("figi")).limit(k))
 
 
@@ -72,15 +77,15 @@ def top_volume_report(candles: DataFrame, instruments: DataFrame, as_of, days: i
                       k: int = 20, interval_type: str | None = None) -> DataFrame:
     """Top volume with the catalog's ticker, name and type (NULL when unknown).
 
-    The top list holds at most k rows, so it is the side that is broadcast.
+    Bars are aggregated once to one row per instrument; that per-instrument
+    table is joined to the catalog before the take-ordered top k, so the bar
+    table is scanned once and no side is broadcast without a measured size.
     """
-    top = top_volume(candles, as_of, days, k, interval_type)
+    totals = _volume_since(candles, as_of, days, interval_type)
     cat = instruments.select("figi", "ticker", "name", "instrument_type")
-    # at most k catalog rows survive the semi join, so both joins stay broadcast
-    matched = cat.join(F.broadcast(top.select("figi")), "figi", "left_semi")
-    return (top.join(F.broadcast(matched), "figi", "left")
+    return (totals.join(cat, "figi", "left")
             .select("figi", "ticker", "name", "instrument_type", "total_volume")
-            .orderBy(F.desc("total_volume"), F.asc("figi")))
+            .orderBy(F.desc("total_volume"), F.asc("figi")).limit(k))
 
 
 def refresh_last_loaded(instruments: DataFrame, candles: DataFrame,
