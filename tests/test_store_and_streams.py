@@ -103,3 +103,19 @@ def test_stream_equals_batch_after_restart_and_replay(spark, scratch):
     revised = streams.stream_late_revisions(spark, data_dir, store, ckpt, landing=landing)
     one_shot = streams.stream_late_revisions(spark, data_dir, f"{scratch}/one-rev")
     assert sorted(map(tuple, revised.collect())) == sorted(map(tuple, one_shot.collect()))
+
+
+def test_series_summary_matches_bars_after_every_kind_of_write(spark, scratch):
+    from tickvault.plans import sync
+    data_dir = os.path.join(data_root(), "sf0.001")
+    store = f"{scratch}/store"
+    sync.sync_candles(spark, data_dir, store)
+    maintenance.cascade_delete(spark, data_dir, store)
+    maintenance.cascade_rekey(spark, data_dir, store)
+    loads.upsert_candles(spark, data_dir, store)
+    bars = spark.read.parquet(f"{store}/candles.parquet")
+    want = sorted(map(tuple, bars.groupBy("interval_type", "month", "figi").agg(
+        F.min("time"), F.max("time"), F.count(F.lit(1))).collect()))
+    got = sorted(map(tuple, spark.read.parquet(f"{store}/candle_series.parquet").select(
+        "interval_type", "month", "figi", "first_time", "last_time", "bars").collect()))
+    assert got == want

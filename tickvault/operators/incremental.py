@@ -39,14 +39,18 @@ def series_last_time(candles: DataFrame, names: list[str] | DataFrame) -> DataFr
     return bars.groupBy("figi", "interval_type").agg(F.max("time").alias("last_time"))
 
 
-def load_ranges(series: DataFrame, candles: DataFrame, start, as_of) -> DataFrame:
+def load_ranges(series: DataFrame, candles: DataFrame | None, start, as_of,
+                last: DataFrame | None = None) -> DataFrame:
     """Range of bars still to load per (figi, interval_type) row of ``series``.
 
     ``series`` carries ``ipo_date`` and optionally its own ``start``. With
     stored bars the range starts at the newest one, so it is re-read;
     without, at the later of the start and the IPO date. It ends at ``as_of``.
+    ``last`` may give the newest bar per series precomputed (figi,
+    interval_type, last_time); otherwise it is aggregated from ``candles``.
     """
-    last = series_last_time(candles, series)
+    if last is None:
+        last = series_last_time(candles, series)
     own_start = (F.col("start").cast("timestamp_ntz") if "start" in series.columns
                  else as_wall_clock(start))
     first = F.greatest(own_start, F.col("ipo_date").cast("timestamp_ntz"))

@@ -21,12 +21,13 @@ from tickvault.operators.validate import with_candle_reasons
 REQUEST_KEY = ["request_id", "figi", "interval_type"]
 
 
-def due_requests(series: DataFrame, candles: DataFrame, start, as_of) -> DataFrame:
+def due_requests(series: DataFrame, candles: DataFrame | None, start, as_of,
+                 last: DataFrame | None = None) -> DataFrame:
     """Ranges of the series that are stale (no bars, or older than the threshold).
 
     ``series`` has request_id, figi, interval_type, ipo_date and optionally start.
     """
-    ranges = load_ranges(series, candles, start, as_of)
+    ranges = load_ranges(series, candles, start, as_of, last)
     return ranges.where(is_stale(F.col("last_time"), _threshold(F.col("interval_type")), as_of))
 
 

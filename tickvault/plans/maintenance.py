@@ -62,7 +62,7 @@ def _delete_bars(spark: SparkSession, store: str, figis: DataFrame) -> None:
     if emptied.limit(1).count() > 0:
         rewrite_candles(bars.join(figis, "figi", "left_anti"), store)
     else:
-        write_candles(kept, store)
+        write_candles(kept, store, partitions=touched)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def cascade_rekey(spark: SparkSession, data_dir: str, store: str | None = None)
     # a new figi stays in the same (interval, month) partitions, so only the
     # partitions holding moved bars are rewritten
     touched = touched_partitions(bars.join(moves, "figi", "left_semi")).checkpoint()
-    write_candles(_rekeyed(stored_in(bars, touched), moves).checkpoint(), store)
+    write_candles(_rekeyed(stored_in(bars, touched), moves).checkpoint(), store, partitions=touched)
     write_report(result, store, "rekeyed_instruments")
     return result
 

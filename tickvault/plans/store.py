@@ -47,17 +47,76 @@ def _laid_out(bars: DataFrame) -> DataFrame:
             .sortWithinPartitions("interval_type", "month", "figi", "time"))
 
 
-def write_candles(bars: DataFrame, store: str, whole: bool = False) -> None:
+SERIES_TABLE = "candle_series"
+
+
+def write_candles(bars: DataFrame, store: str, whole: bool = False,
+                  partitions: DataFrame | None = None) -> None:
     """Write bars partitioned by interval and month.
 
     With ``whole`` the table is replaced; otherwise only the partitions that
     ``bars`` holds are replaced and every other partition keeps its files.
+    ``partitions`` names those (interval_type, month) pairs when the caller
+    knows them. When the store keeps a series summary, every write refreshes
+    the summary of the partitions written, so it always matches the bars.
     """
     mode = "static" if whole else "dynamic"
     (_laid_out(bars).write.mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .partitionBy(*schemas.CANDLE_PARTITIONS)
      .parquet(table_path(store, "candles")))
+    spark = bars.sparkSession
+    if not exists(spark, table_path(store, SERIES_TABLE)):
+        return
+    if not whole and partitions is None:
+        partitions = touched_partitions(bars)
+    _refresh_series(spark, store, None if whole else partitions)
+
+
+def _refresh_series(spark: SparkSession, store: str, partitions: DataFrame | None) -> None:
+    """Rebuild the series summary of the given partitions (all when None).
+
+    The summary holds one row per (interval, month, figi) with the first and
+    last bar time and the bar count: thousands of times smaller than the bars,
+    it answers "where does each series resume" without scanning history.
+    """
+    bars = read_table(spark, store, "candles")
+    if partitions is not None:
+        bars = stored_in(bars, partitions)
+    summary = (bars.groupBy("interval_type", "month", "figi")
+               .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+                    F.count(F.lit(1)).alias("bars")))
+    # one row per instrument and partition: small enough for one task each
+    (summary.repartition(*schemas.CANDLE_PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+     .partitionBy(*schemas.CANDLE_PARTITIONS).parquet(table_path(store, SERIES_TABLE)))
+
+
+def ensure_series_summary(spark: SparkSession, store: str) -> None:
+    """Build the store's series summary from its bars if it has none yet.
+
+    Built once, it is kept current by every later write of bars.
+    """
+    if not exists(spark, table_path(store, SERIES_TABLE)) and exists(
+            spark, table_path(store, "candles")):
+        _refresh_series(spark, store, None)
+
+
+def series_last_times(spark: SparkSession, store: str, wanted: DataFrame) -> DataFrame:
+    """Newest stored bar time per (figi, interval_type) of the wanted intervals.
+
+    Read from the series summary (one row per series and month, built on
+    first use), never from a scan of all stored bars. ``wanted`` has
+    ``interval_type``.
+    """
+    from tickvault.operators.incremental import series_last_time
+    ensure_series_summary(spark, store)
+    path = table_path(store, SERIES_TABLE)
+    if not exists(spark, path):
+        return series_last_time(read_table(spark, store, "candles"), wanted)
+    summary = spark.read.parquet(path).join(
+        F.broadcast(wanted.select("interval_type").distinct()), "interval_type", "left_semi")
+    return summary.groupBy("figi", "interval_type").agg(F.max("last_time").alias("last_time"))
 
 
 def touched_partitions(batch: DataFrame) -> DataFrame:
@@ -74,19 +133,21 @@ def stored_in(stored: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def merge_candles(spark: SparkSession, store: str, batch: DataFrame,
-                  as_of) -> tuple[DataFrame, DataFrame]:
+                  as_of, staged: bool = False) -> tuple[DataFrame, DataFrame]:
     """Upsert winning bars into the store's bars.
 
     Returns the whole new table and the (interval_type, month) partitions the
-    batch touched. An empty batch writes nothing.
+    batch touched. An empty batch writes nothing. ``staged`` says the caller
+    already materialized ``batch``.
     """
     from tickvault.operators.merge import upsert_candles
     checkpoint_root(spark)
-    batch = batch.checkpoint()          # the batch is used twice; cut its lineage once
+    if not staged:
+        batch = batch.checkpoint()      # the batch is used twice; cut its lineage once
     touched = touched_partitions(batch).checkpoint()
     stored = read_table(spark, store, "candles")
     merged = upsert_candles(stored_in(stored, touched), batch, as_of)
-    write_candles(merged, store)
+    write_candles(merged, store, partitions=touched)
     return read_table(spark, store, "candles"), touched
 
 

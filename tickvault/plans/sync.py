@@ -17,21 +17,21 @@ from tickvault.functions.times import as_wall_clock, years_before
 from tickvault.intervals import label_to_name
 from tickvault.operators import incremental, loading, merge, normalize
 from tickvault.plans.loads import _start, _universe, stored_dividends
-from tickvault.plans.store import merge_candles, open_store, replace_table, write_report
+from tickvault.plans.store import (
+    merge_candles, open_store, replace_table, series_last_times, write_report,
+)
 from tickvault.session import SNAPSHOT_AS_OF, prepare
 from tickvault.sources.tables import read_table
 
 
-def _stamp_last_loaded(catalog: DataFrame, candles: DataFrame, processed: DataFrame) -> DataFrame:
+def _stamp_last_loaded(catalog: DataFrame, newest: DataFrame, processed: DataFrame) -> DataFrame:
     """Set ``last_loaded_time`` of processed instruments to their newest bar.
 
     ``processed`` holds (figi, interval_type, _order); when an instrument was
     processed at several intervals, the last one in ``_order`` stamps it, as
     loaders run one after another would. No bars leave the old value.
     """
-    names = processed.select("interval_type").distinct()
-    newest = (candles.join(F.broadcast(names), "interval_type", "left_semi")
-              .groupBy("figi", "interval_type").agg(F.max("time").alias("_t")))
+    newest = newest.withColumnRenamed("last_time", "_t")
     stamped = (processed.join(newest, ["figi", "interval_type"], "left")
                .groupBy("figi").agg(F.max_by("_t", "_order").alias("_t")))
     joined = catalog.join(stamped, "figi", "left")
@@ -43,9 +43,10 @@ def _stamp_last_loaded(catalog: DataFrame, candles: DataFrame, processed: DataFr
 def _load(spark: SparkSession, store: str, feed: DataFrame, series: DataFrame, start, as_of,
           first_nonempty: bool = False) -> DataFrame:
     """Run the load requests in ``series`` and write bars, catalog and reports."""
-    candles = read_table(spark, store, "candles")
-    due = loading.due_requests(series, candles, start, as_of)
-    checked = loading.fetched_winners(feed, due)
+    last = series_last_times(spark, store, series).checkpoint()
+    due = loading.due_requests(series, None, start, as_of, last)
+    # the fetched slice feeds both the rejects report and the merge: build it once
+    checked = loading.fetched_winners(feed, due).checkpoint()
     loaded, rejects = loading.cut_at_first_reject(checked)
     if first_nonempty:
         # requests of one series run in order: once one loads a bar, later ones
@@ -55,14 +56,15 @@ def _load(spark: SparkSession, store: str, feed: DataFrame, series: DataFrame, s
         loaded = loaded.join(chosen, loading.REQUEST_KEY, "left_semi")
     batch = loaded.select(*schemas.CANDLE_KEY, *schemas.CANDLE_VALUES)
     write_report(rejects, store, "candle_rejects")
-    table, _ = merge_candles(spark, store, batch, as_of)
+    table, _ = merge_candles(spark, store, batch, as_of, staged=False)
     summary = (table.join(F.broadcast(series.select("figi", "interval_type").distinct()),
                           ["figi", "interval_type"], "left_semi")
                .groupBy("figi", "interval_type").agg(F.count(F.lit(1)).alias("stored_bars")))
     write_report(summary, store, "candle_load_summary")
     catalog = read_table(spark, store, "instruments")
     processed = series.select("figi", "interval_type", F.col("_order"))
-    replace_table(_stamp_last_loaded(catalog, table, processed), store, "instruments")
+    newest = series_last_times(spark, store, series)
+    replace_table(_stamp_last_loaded(catalog, newest, processed), store, "instruments")
     return table
 
 
