@@ -54,13 +54,12 @@ def _load(spark: SparkSession, store: str, feed: DataFrame, series: DataFrame, s
         counts = loaded.groupBy(*loading.REQUEST_KEY).agg(F.count(F.lit(1)).alias("_n"))
         chosen = (counts.groupBy("figi", "interval_type").agg(F.min("request_id").alias("request_id")))
         loaded = loaded.join(chosen, loading.REQUEST_KEY, "left_semi")
-    batch = loaded.select(*schemas.CANDLE_KEY, *schemas.CANDLE_VALUES)
+    batch = loaded.select(*schemas.CANDLE_KEY, *schemas.CANDLE_VALUES).checkpoint()
     write_report(rejects, store, "candle_rejects")
-    table, _ = merge_candles(spark, store, batch, as_of, staged=False)
-    summary = (table.join(F.broadcast(series.select("figi", "interval_type").distinct()),
-                          ["figi", "interval_type"], "left_semi")
-               .groupBy("figi", "interval_type").agg(F.count(F.lit(1)).alias("stored_bars")))
-    write_report(summary, store, "candle_load_summary")
+    # bars loaded by this run per series, per instrument and overall
+    write_report(batch.rollup("figi", "interval_type").agg(F.count(F.lit(1)).alias("bars")),
+                 store, "candle_load_summary")
+    table, _ = merge_candles(spark, store, batch, as_of, staged=True)
     catalog = read_table(spark, store, "instruments")
     processed = series.select("figi", "interval_type", F.col("_order"))
     newest = series_last_times(spark, store, series)
