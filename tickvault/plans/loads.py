@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault import intervals, schemas
-from tickvault.functions.times import as_wall_clock, years_before
+from tickvault import schemas
+from tickvault.functions.times import years_before
 from tickvault.operators import catalog as cat_ops
-from tickvault.operators import incremental, loading, merge, normalize, series, validate
+from tickvault.operators import incremental, merge, normalize, series, validate
 from tickvault.plans.store import (
     merge_candles, open_store, replace_table, write_report,
 )
@@ -25,12 +25,12 @@ from tickvault.sources.tables import read_table
 SOURCE_NAME = "broker_api"
 
 
-def _start(start, as_of) -> str:
+def default_start(start, as_of) -> str:
     """The default start of a load: five years before ``as_of``."""
     return str(start) if start is not None else years_before(as_of, 5)
 
 
-def _universe(catalog: DataFrame) -> DataFrame:
+def enabled_universe(catalog: DataFrame) -> DataFrame:
     return catalog.where(cat_ops.normally_trading() & F.col("enabled"))
 
 
@@ -52,8 +52,8 @@ def candle_load_ranges(spark: SparkSession, data_dir: str, interval: str = "1min
     """Per enabled instrument, the range of bars of one interval still to load."""
     prepare(spark)
     return incremental.candle_load_ranges(
-        _universe(read_table(spark, data_dir, "instruments")),
-        read_table(spark, data_dir, "candles"), interval, _start(start, as_of), as_of)
+        enabled_universe(read_table(spark, data_dir, "instruments")),
+        read_table(spark, data_dir, "candles"), interval, default_start(start, as_of), as_of)
 
 
 def stale_series(spark: SparkSession, data_dir: str, interval: str = "1hour",
@@ -61,7 +61,7 @@ def stale_series(spark: SparkSession, data_dir: str, interval: str = "1hour",
     """Per enabled instrument, whether its series of one interval is due."""
     prepare(spark)
     return incremental.stale_series(
-        _universe(read_table(spark, data_dir, "instruments")),
+        enabled_universe(read_table(spark, data_dir, "instruments")),
         read_table(spark, data_dir, "candles"), interval, as_of)
 
 
@@ -77,17 +77,17 @@ def archive_load_years(spark: SparkSession, data_dir: str, start=None,
     """Per enabled instrument, the calendar years whose archives to request."""
     prepare(spark)
     return incremental.archive_load_years(
-        _universe(read_table(spark, data_dir, "instruments")), _start(start, as_of), as_of)
+        enabled_universe(read_table(spark, data_dir, "instruments")), default_start(start, as_of), as_of)
 
 
 def dividend_load_ranges(spark: SparkSession, data_dir: str, start=None,
                          as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Per enabled share, from when dividends still need loading."""
     prepare(spark)
-    universe = _universe(read_table(spark, data_dir, "instruments")).where(
+    universe = enabled_universe(read_table(spark, data_dir, "instruments")).where(
         F.col("instrument_type") == "share")
     return incremental.dividend_load_ranges(
-        universe, read_table(spark, data_dir, "dividends"), _start(start, as_of), as_of)
+        universe, read_table(spark, data_dir, "dividends"), default_start(start, as_of), as_of)
 
 
 def candle_fetch(spark: SparkSession, data_dir: str, interval: str = "1min",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.plans.loads import stored_dividends
 from tickvault.plans.store import (
     open_store, partition_sizes, replace_table, rewrite_candles, stored_in,
     touched_partitions, write_candles, write_report,

@@ -16,7 +16,7 @@ from tickvault import intervals, schemas
 from tickvault.functions.times import as_wall_clock, years_before
 from tickvault.intervals import label_to_name
 from tickvault.operators import incremental, loading, merge, normalize
-from tickvault.plans.loads import _start, _universe, stored_dividends
+from tickvault.plans.loads import default_start, enabled_universe, stored_dividends
 from tickvault.plans.store import (
     merge_candles, open_store, replace_table, series_last_times, write_report,
 )
@@ -80,9 +80,9 @@ def sync_candles(spark: SparkSession, data_dir: str, store: str | None = None,
     prepare(spark)
     store = open_store(spark, data_dir, store, ("instruments", "candles"))
     name = intervals.resolve(interval).name
-    universe = _universe(read_table(spark, store, "instruments"))
+    universe = enabled_universe(read_table(spark, store, "instruments"))
     return _load(spark, store, read_table(spark, data_dir, "candle_feed"),
-                 _interval_series(universe, [name]), _start(start, as_of), as_of)
+                 _interval_series(universe, [name]), default_start(start, as_of), as_of)
 
 
 def sync_all_intervals(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -90,9 +90,9 @@ def sync_all_intervals(spark: SparkSession, data_dir: str, store: str | None = N
     """The thirteen per-interval loads as one job; each reads only its own series."""
     prepare(spark)
     store = open_store(spark, data_dir, store, ("instruments", "candles"))
-    universe = _universe(read_table(spark, store, "instruments"))
+    universe = enabled_universe(read_table(spark, store, "instruments"))
     return _load(spark, store, read_table(spark, data_dir, "candle_feed"),
-                 _interval_series(universe, list(intervals.NAMES)), _start(start, as_of), as_of)
+                 _interval_series(universe, list(intervals.NAMES)), default_start(start, as_of), as_of)
 
 
 def checked_requests(requests: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
@@ -141,9 +141,9 @@ def sync_dividends(spark: SparkSession, data_dir: str, store: str | None = None,
     prepare(spark)
     store = open_store(spark, data_dir, store, ("instruments", "dividends"))
     stored = stored_dividends(read_table(spark, store, "dividends"))
-    universe = _universe(read_table(spark, store, "instruments")).where(
+    universe = enabled_universe(read_table(spark, store, "instruments")).where(
         F.col("instrument_type") == "share")
-    ranges = incremental.dividend_load_ranges(universe, stored, _start(start, as_of), as_of)
+    ranges = incremental.dividend_load_ranges(universe, stored, default_start(start, as_of), as_of)
     feed = read_table(spark, data_dir, "dividend_feed")
     rows = normalize.normalize_dividends(incremental.dividend_fetch(feed, ranges))
     undated = normalize.normalize_dividends(
