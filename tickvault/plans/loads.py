@@ -238,7 +238,11 @@ def sync_instruments(spark: SparkSession, data_dir: str, store: str | None = Non
         read_table(spark, store, "instruments"), sources,
         read_table(spark, data_dir, "instrument_feed"), as_of, enable_new)
     write_report(rejects, store, "instrument_rejects")
-    return replace_table(new, store, "instruments")
+    table = replace_table(new, store, "instruments")
+    # instruments per type after the refresh, as the loader reports them
+    write_report(table.groupBy("instrument_type").agg(F.count(F.lit(1)).alias("instruments")),
+                 store, "instrument_load_summary")
+    return table
 
 
 def resolve_instruments(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
