@@ -3,8 +3,9 @@
 A store has the layout of a data folder (``{table}.parquet`` per table), so
 any job can read a store as its data folder. Bars are partitioned by
 ``interval_type`` and ``month``; a merge reads only the months its batch
-touches (dynamic partition pruning on the semi join) and overwrites only
-those (dynamic partition overwrite), so history is never rewritten.
+touches (a literal partition filter, pruned when the plan is made) and
+overwrites only those (dynamic partition overwrite), so history is never
+rewritten.
 Small tables (catalog, dividends, sources) are replaced whole: the new
 version is checkpointed into the shared checkpoint folder before the old
 files are overwritten.
@@ -12,7 +13,7 @@ files are overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
@@ -126,10 +127,24 @@ def touched_partitions(batch: DataFrame) -> DataFrame:
             .distinct())
 
 
+def partition_filter(touched: DataFrame) -> Column:
+    """A literal filter on the partition columns naming the touched partitions.
+
+    The list holds at most one entry per interval (13) and calendar month in
+    the batch, so collecting it is bounded metadata, like a partition
+    listing. Stated as literals, it prunes partitions when the plan is made,
+    so untouched months are never listed or read.
+    """
+    keys = sorted(f"{r[0]}/{r[1]}" for r in
+                  touched.select(*schemas.CANDLE_PARTITIONS).distinct().collect())
+    if not keys:
+        return F.lit(False)
+    return F.concat_ws("/", F.col("interval_type"), F.col("month")).isin(keys)
+
+
 def stored_in(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Stored bars of the touched partitions only; the semi join on partition
-    columns lets Spark prune the other partitions before reading a file."""
-    return stored.join(F.broadcast(touched), schemas.CANDLE_PARTITIONS, "left_semi")
+    """Stored rows of the touched (interval_type, month) partitions only."""
+    return stored.where(partition_filter(touched))
 
 
 def merge_candles(spark: SparkSession, store: str, batch: DataFrame,
