@@ -65,8 +65,8 @@ def top_volume(candles: DataFrame, as_of, days: int = 30, k: int = 20,
                interval_type: str | None = None) -> DataFrame:
     """The k instruments with the largest summed volume since ``as_of - days``.
 
-    Without an interval filter a trade counts once per stored interval, as the
-    original report does. The sort keeps only k rows per task (take-ordered),
+    Without an interval filter a trade counts once per stored interval (each
+    stored interval holds its own copy of the volume). The sort keeps only k rows per task (take-ordered),
     never a full sort of all instruments.
     """
     return (_volume_since(candles, as_of, days, interval_type)

@@ -1,7 +1,7 @@
 """Enable recipes over a data folder: each returns the whole updated catalog.
 
-The list-valued recipes (tickers, figis, ISINs) default to the example lists
-of the original recipe collection; callers pass their own.
+The list-valued recipes (tickers, figis, ISINs) default to small example
+lists; callers pass their own.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from tickvault.operators import catalog, series
 from tickvault.session import SNAPSHOT_AS_OF, prepare
 from tickvault.sources.tables import read_table
 
-# example lists of the recipe collection, used when the caller gives none
+# example lists used when the caller gives none
 EXAMPLE_TICKERS = ("SBER", "GAZP", "LKOH", "YNDX", "TCSG")
 EXAMPLE_FIGIS = ("BBG000B9XRY4", "BBG000B9XRY5", "BBG000B9XRY6")
 EXAMPLE_ISINS = ("RU0009029540", "RU0009029541", "RU0009029542")

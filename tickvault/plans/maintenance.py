@@ -1,7 +1,7 @@
 """Store maintenance: partition sizes, retention and catalog cascades.
 
-Deleting or renaming an instrument reaches its bars and dividends, as the
-original store's cascading foreign keys did. Bars are rewritten only in the
+Deleting or renaming an instrument reaches its bars and dividends, as
+cascading foreign keys would in a relational store. Bars are rewritten only in the
 partitions that hold affected rows; a whole-table rewrite happens only when a
 partition would be left empty (retention, or deleting the last instrument of
 a month), since plain Parquet has no partition drop of its own.
@@ -91,8 +91,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, store: str | None = None)
     return counts
 
 
-def judge_rekeys(changes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rekey requests with applied and reason, judged against the catalog as it is."""
+def check_rekeys(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rekey requests with applied and reason, checked against the catalog as it is."""
     rekeys = changes.where(F.col("action") == "rekey")
     known = catalog.select("figi", F.lit(True).alias("_known"))
     taken = catalog.select(F.col("figi").alias("new_figi"), F.lit(True).alias("_taken"))
@@ -122,12 +122,12 @@ def cascade_rekey(spark: SparkSession, data_dir: str, store: str | None = None)
     catalog = read_table(spark, store, "instruments")
     bars = read_table(spark, store, "candles")
     divs = read_table(spark, store, "dividends")
-    judged = judge_rekeys(read_table(spark, data_dir, "catalog_changes"), catalog)
-    moves = (judged.where("applied").select("figi", F.col("new_figi").alias("_to"))
+    checked = check_rekeys(read_table(spark, data_dir, "catalog_changes"), catalog)
+    moves = (checked.where("applied").select("figi", F.col("new_figi").alias("_to"))
              .dropDuplicates(["figi"]).checkpoint())
     bar_n = bars.join(moves, "figi", "left_semi").groupBy("figi").agg(F.count(F.lit(1)).alias("_b"))
     div_n = divs.join(moves, "figi", "left_semi").groupBy("figi").agg(F.count(F.lit(1)).alias("_d"))
-    result = (judged.join(bar_n, "figi", "left").join(div_n, "figi", "left")
+    result = (checked.join(bar_n, "figi", "left").join(div_n, "figi", "left")
               .select("change_id", "figi", "new_figi", "applied", "reason",
                       F.when(F.col("applied"), F.coalesce("_b", F.lit(0))).otherwise(0)
                       .cast("bigint").alias("bars_moved"),

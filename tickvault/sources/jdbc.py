@@ -1,6 +1,6 @@
 """The stored tables in a relational database, through Spark's JDBC source.
 
-The original store kept the four tables in a relational database. These
+The four stored tables can also live in a relational database. These
 helpers move them between such a database and a Parquet store. Bars are read
 with one JDBC predicate per calendar month, so each month is its own task
 and the database serves month-sized range scans on its (figi, time) index;
