@@ -32,6 +32,7 @@ def test_yield_rounds_half_away_from_zero(spark):
 
 
 def _lines(spark, texts):
+    # archive lines and the instrument id are made up for the test
     rows = [("landing/archives/FGXTEST00001_2024.zip", "u_20240115.csv", i + 1, t, "FGXTEST00001")
             for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "path string, member string, line_no int, line string, figi string")
@@ -82,6 +83,7 @@ def test_archive_members_and_corrupt_zip(spark, scratch):
         zf.writestr("b.txt", "not read")
         zf.writestr("c.CSV", "u;2024-01-15T07:00:00Z;9;9;9;9;9\n")
     good = buf.getvalue()
+    # the second archive is a deliberately truncated copy, made up for the test
     rows = [("landing/archives/FGXTEST00001_2024.zip", dt.datetime(2026, 1, 1), len(good), good),
             ("landing/archives/FGXTEST00002_2024.zip", dt.datetime(2026, 1, 1), 10, good[:40])]
     df = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
@@ -140,6 +142,7 @@ def test_ipo_after_current_year_gives_no_years(spark):
 
 
 def _catalog(spark, rows):
+    # catalog rows made up for the test
     base = {c: None for c in schemas.CATALOG_COLUMNS}
     out = []
     for r in rows:

@@ -19,6 +19,7 @@ ROWS = st.lists(st.tuples(KEYS, st.integers(1, 1000)), min_size=0, max_size=25,
 
 
 def _bars(spark, rows):
+    # bars made up for the test, with prices equal to their arrival number
     base = dt.datetime(2024, 1, 31, 23, 57)
     data = [(seq, figi, iv, base + dt.timedelta(minutes=m), Decimal(seq), Decimal(seq),
              Decimal(seq), Decimal(seq), seq) for (figi, m, iv), seq in rows]
