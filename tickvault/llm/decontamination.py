@@ -79,6 +79,11 @@ def _list_items(items_with):
     return rows
 
 
+def _most_in_a_row(run: np.ndarray, size: int) -> int:
+    """The most hits among ``size`` consecutive places, from the running count of hits."""
+    return int((run[size:] - run[:-size]).max()) if size < len(run) else int(run[-1])
+
+
 def _likely_windows(items_with, lengths):
     """Rows (doc_id, start, n_words, fingerprint, shingles) of windows that may be similar to an item."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int32()),
@@ -95,6 +100,9 @@ def _likely_windows(items_with, lengths):
                     if not hit.any():
                         continue
                     run = np.concatenate(([0], np.cumsum(hit)))
+                    fits = [n - width + 1 for n in lengths if min(WIDTH, n) == width and n <= len(hashes)]
+                    if not fits or _most_in_a_row(run, max(fits)) < SIMILARITY * SIMILARITY * min(fits):
+                        continue
                     for n in (n for n in lengths if min(WIDTH, n) == width and n <= len(hashes)):
                         size = n - width + 1
                         found = run[size:] - run[:-size]

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
@@ -37,6 +37,7 @@ SLICE = 1 << 14            # buckets sent in one row
 REGION_ROWS = 1000         # documents of a region that one task joins
 REGION_SHINGLES = 4_000_000
 LEADS = 16                 # lead documents of a large region
+SPARE = 10                 # one in so many shingles is looked at beyond the least needed
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -106,7 +107,8 @@ def _rare_shingles(width: int, percent: int, levels):
 
     Sizes are grouped in doublings; a document near the upper end of its group
     also joins the next one, so that every pair of linkable sizes meets.
-    Frequent shingles are salted, which spreads large families of near copies.
+    Frequent shingles are salted, the more the more frequent they are, which
+    keeps the rows that meet few even in large families of near copies.
     """
     schema = pa.schema([("shingle", pa.int64()), ("salt", pa.int32()), ("node", pa.int64()), ("size", pa.int32())])
 
@@ -122,9 +124,9 @@ def _rare_shingles(width: int, percent: int, levels):
                 if not n or node in seen:
                     continue
                 seen.add(node)
-                lv = level[_bucket(s)]
-                keep = np.argsort(lv, kind="stable")[:n - -(-percent * n // 100) + 1]
-                salt = np.where(lv[keep] > 5, 1 + (node & 63), 0).astype(np.int32)
+                lv = level[_bucket(s)].astype(np.int64)
+                keep = np.argsort(lv, kind="stable")[:n - -(-percent * n // 100) + 1 + n // SPARE]
+                salt = np.where(lv[keep] > 5, 1 + (node & ((1 << np.maximum(0, lv[keep] - 5)) - 1)), 0).astype(np.int32)
                 for group in {n.bit_length(), (n * 100 // percent).bit_length()}:
                     out.append((mix(s[keep] + np.uint64(group)).view(np.int64), salt,
                                 np.full(len(keep), node), np.full(len(keep), n, np.int32)))
@@ -231,8 +233,6 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _link_large(placed: DataFrame, percent: int) -> DataFrame:
     """Links of regions that exceed one task (step 4 of the module's outline)."""
-    from pyspark.sql import Window
-
     def near_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
@@ -298,23 +298,24 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
              .groupBy("node").agg(F.min("doc_id").alias("first_doc")))
 
     rare = (texts.filter("doc_id IS NOT NULL").select("text")
-            .mapInArrow(_rare_shingles(width, percent, levels), "shingle long, salt int, node long, size int")
-            .repartition("shingle", "salt"))
-    local = rare.groupBy("shingle", "salt").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    hot = local.filter("salt > 0")
-    low = hot.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    pivots = (local.filter("salt = 0").unionByName(hot.select("shingle", "salt").join(low, "shingle"))
-              .filter("low < high").select("shingle", "salt", F.col("low").alias("pivot")))
-    members = (rare.join(pivots, ["shingle", "salt"]).groupBy("pivot", "node")
-               .agg(F.first("size").alias("size"), F.count("*").alias("shared")).checkpoint())
-    # Two documents alone in a region share at least this many of their rarest
-    # shingles if they are linked; fewer mean a passage in common, not a copy.
-    least = (F.ceil(F.col("total") * percent / (100 + percent) - 1e-6)
-             - F.ceil(F.col("longest") * percent / 100 - 1e-6) + 1)
-    regions = (members.groupBy("pivot")
-               .agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.max("size").alias("longest"),
-                    F.min("shared").alias("shared"))
-               .filter((F.col("n") > 2) | (F.col("shared") >= least))
+            .mapInArrow(_rare_shingles(width, percent, levels), "shingle long, salt int, node long, size int"))
+    same = Window.partitionBy("shingle", "salt")
+    met = (rare.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+           .filter("low < high OR salt > 0").checkpoint())
+    hot = met.filter("salt > 0")
+    lowest = (hot.groupBy("shingle").agg(F.min("low").alias("pivot"), F.max("high").alias("high"))
+              .filter("pivot < high").drop("high"))
+    members = (met.filter("salt = 0").select(F.col("low").alias("pivot"), "node", "size")
+               .union(hot.join(lowest, "shingle").select("pivot", "node", "size"))
+               .groupBy("pivot", "node").agg(F.first("size").alias("size"), F.count("*").alias("shared")))
+    # Linked documents share one rare shingle more for every SPARE shingles of
+    # the smaller. So each may leave the regions where it shares fewest, as long
+    # as both together give up less than that; this spares most documents with
+    # no more than a passage in common.
+    fewest = Window.partitionBy("node").orderBy("shared", "pivot")
+    spare = F.floor(F.floor(F.col("size") * percent / (100 * SPARE) - 1e-6) / 2)
+    members = members.withColumn("given_up", F.sum("shared").over(fewest)).filter(F.col("given_up") > spare).checkpoint()
+    regions = (members.groupBy("pivot").agg(F.count("*").alias("n"), F.sum("size").alias("total")).filter("n > 1")
                .select("pivot", ((F.col("n") > REGION_ROWS) | (F.col("total") > REGION_SHINGLES)).alias("large")))
     members = members.join(regions, "pivot").select("pivot", "node", "large").checkpoint()
 

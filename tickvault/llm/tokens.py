@@ -29,8 +29,20 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+        """Encode new pieces, most of them as one text, which costs half as much as one by one."""
+        joined = [p for p in pieces if p[0] == " " and not p[-1].isspace() and not p[1].isspace()]
+        rest = list(set(pieces).difference(joined))
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        for lo in range(0, len(joined), 1000):
+            some = joined[lo:lo + 1000]
+            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            ends = np.cumsum([len(p) for p in some])
+            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            cut = np.searchsorted(starts, ends)
+            ids = np.array(found.ids, "<u4").tobytes()
+            for piece, a, b in zip(some, [0, *cut[:-1].tolist()], cut.tolist()):
+                self.known[piece] = ids[4 * a:4 * b]
 
     def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, null as empty, each ended by ``END``."""
