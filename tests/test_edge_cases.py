@@ -235,3 +235,19 @@ def test_union_prefers_later_kind_then_later_seq(spark, scratch):
             .unionByName(one.withColumn("seq", F.lit(200))))
     out = normalize.union_instruments(rows).collect()
     assert [(r.instrument_type, r.seq) for r in out] == [("bond", 50)]
+
+
+def test_damaged_member_does_not_stop_the_others(spark):
+    import io
+    import zipfile
+
+    from tickvault.sources.archives import archive_lines, archive_status
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a.csv", "first;line\n" * 50)
+        zf.writestr("b.csv", "good;line\n")
+    content = bytearray(buffer.getvalue())
+    content[40:46] = b"\xff" * 6           # deliberately corrupted data of the first member
+    df = spark.createDataFrame([("x/F_2024.zip", content)], "path string, content binary")
+    assert [r.line for r in archive_lines(df).collect()] == ["good;line"]
+    assert [tuple(r) for r in archive_status(df).select("readable", "damaged").collect()] == [(True, ["a.csv"])]

@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from tickvault import schemas
-from tickvault.plans import loads, maintenance, streams
-from tickvault.plans.store import open_store
+from tickvault.plans import enable, loads, maintenance, reports, streams
+from tickvault.plans.store import open_store, write_candles
+from tickvault.sources.tables import read_table
+from tickvault.streaming import candles as stream
+
+
+AS_OF = "2026-01-15 00:00:00"
 
 
 def _files(folder: str) -> dict[str, float]:
@@ -119,3 +125,74 @@ def test_series_summary_matches_bars_after_every_kind_of_write(spark, scratch):
     got = sorted(map(tuple, spark.read.parquet(f"{store}/candle_series.parquet").select(
         "interval_type", "month", "figi", "first_time", "last_time", "bars").collect()))
     assert got == want
+
+
+def _bars(df):
+    return sorted(map(tuple, df.select(*schemas.CANDLE_KEY, *schemas.CANDLE_VALUES).collect()))
+
+
+def test_stream_reads_a_feed_of_part_files(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    for folder in (whole, parts):
+        os.makedirs(folder)
+        for name in ("instruments", "candles"):
+            os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    os.symlink(f"{source}/candle_feed.parquet", f"{whole}/candle_feed.parquet")
+    _landing(spark, source, f"{parts}/candle_feed.parquet", 3)
+    one, three = (streams.stream_upsert_candles(spark, d) for d in (whole, parts))
+    assert _bars(one) == _bars(three)
+    assert one.count() > spark.read.parquet(f"{source}/candles.parquet").count()
+
+
+def test_stream_without_a_feed_fails(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_upsert_candles(spark, scratch)
+
+
+def test_retried_batch_equals_a_clean_run(spark, scratch, monkeypatch):
+    source = os.path.join(data_root(), "sf0.001")
+    feed = spark.read.parquet(f"{source}/candle_feed.parquet")
+    clean, retried = (open_store(spark, source, f"{scratch}/{n}", ("instruments", "candles")) for n in ("a", "b"))
+    stream.apply_batch(spark, feed, 0, clean, AS_OF)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(stream, "write_candles", stop)
+        stream.apply_batch(spark, feed, 0, retried, AS_OF)
+    stream.apply_batch(spark, feed, 0, retried, AS_OF)
+    assert _bars(read_table(spark, clean, "candles")) == _bars(read_table(spark, retried, "candles"))
+    revised = [sorted(map(tuple, stream.revisions(spark, s).select(*schemas.CANDLE_KEY, "versions").collect()))
+               for s in (clean, retried)]
+    assert revised[0] == revised[1]
+
+
+def test_archiving_a_month_again_keeps_its_earlier_bars(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    store = open_store(spark, source, f"{scratch}/store", ("candles",))
+    old = read_table(spark, store, "candles").where("month < '2025_01'").checkpoint()
+    maintenance.retention_split(spark, source, store)
+    write_candles(old.orderBy("figi", "time").limit(1).checkpoint(), store)
+    maintenance.retention_split(spark, source, store)
+    assert old.count() == spark.read.parquet(f"{store}/candles_archive.parquet").count() > 1
+
+
+def test_enable_then_query_a_view(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    store = open_store(spark, source, f"{scratch}/store", ("instruments", "candles", "dividends", "data_sources"))
+    row = read_table(spark, store, "instruments").where("NOT enabled AND trading_status = 'normal_trading'").first()
+    enable.save_catalog(enable.enable_by_tickers(spark, store, [row.ticker]), store)
+    reports.register_views(spark, store)
+    assert spark.sql(f"SELECT enabled FROM instruments WHERE figi = '{row.figi}'").first().enabled
+    assert spark.sql("SELECT count(*) AS n FROM instrument_view").first().n
+
+
+def test_record_without_figi_is_reported(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    feed = spark.read.parquet(f"{source}/instrument_feed.parquet")
+    one = loads.normalize.filter_normal_trading(feed).where("kind = 'share'").limit(1)
+    _, _, rejects = loads.refreshed_catalog(
+        spark.read.parquet(f"{source}/instruments.parquet"), spark.read.parquet(f"{source}/data_sources.parquet"),
+        one.withColumn("figi", F.lit(None).cast("string")), AS_OF)
+    assert [r.figi for r in rejects.collect()] == [None]

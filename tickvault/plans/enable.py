@@ -1,7 +1,7 @@
 """Enable recipes over a data folder: each returns the whole updated catalog.
 
-The list-valued recipes (tickers, figis, ISINs) default to small example
-lists; callers pass their own.
+The list-valued recipes (tickers, figis, ISINs) change nothing unless the
+caller names some. ``save_catalog`` stores what a recipe returns.
 """
 
 from __future__ import annotations
@@ -9,30 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators import catalog, series
+from tickvault.plans.store import replace_table
 from tickvault.session import SNAPSHOT_AS_OF, prepare
 from tickvault.sources.tables import read_table
 
-# example lists used when the caller gives none
-EXAMPLE_TICKERS = ("SBER", "GAZP", "LKOH", "YNDX", "TCSG")
-EXAMPLE_FIGIS = ("BBG000B9XRY4", "BBG000B9XRY5", "BBG000B9XRY6")
-EXAMPLE_ISINS = ("RU0009029540", "RU0009029541", "RU0009029542")
-
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "instruments")
 
 
+def save_catalog(instruments: DataFrame, store: str) -> DataFrame:
+    """Write a changed catalog to the store, where the next sync finds it; returns it re-read."""
+    return replace_table(instruments, store, "instruments")
+
+
 def enable_by_type_currency(spark: SparkSession, data_dir: str, instrument_type: str = "share",
                             currency: str = "rub") -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir),
                                 catalog.by_type_currency(instrument_type, currency))
 
 
-def enable_by_tickers(spark: SparkSession, data_dir: str, tickers=EXAMPLE_TICKERS) -> DataFrame:
+def enable_by_tickers(spark: SparkSession, data_dir: str, tickers=()) -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir), catalog.by_tickers(tickers))
 
 
-def enable_by_figis(spark: SparkSession, data_dir: str, figis=EXAMPLE_FIGIS) -> DataFrame:
+def enable_by_figis(spark: SparkSession, data_dir: str, figis=()) -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir), catalog.by_figis(figis))
 
 
@@ -53,7 +54,7 @@ def enable_by_ticker_range(spark: SparkSession, data_dir: str, low: str = "A",
     return catalog.enable_where(_catalog(spark, data_dir), catalog.ticker_between(low, high))
 
 
-def enable_by_isins(spark: SparkSession, data_dir: str, isins=EXAMPLE_ISINS) -> DataFrame:
+def enable_by_isins(spark: SparkSession, data_dir: str, isins=()) -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir), catalog.by_isins(isins))
 
 
@@ -87,16 +88,13 @@ def _enable_sql(predicate: str) -> str:
 _NORMAL = "trading_status = 'normal_trading'"
 ENABLE_BY_TYPE_CURRENCY_SQL = _enable_sql(
     f"instrument_type = 'share' AND lower(currency) = 'rub' AND {_NORMAL}")
-ENABLE_BY_TICKERS_SQL = _enable_sql(
-    f"ticker IN ('SBER', 'GAZP', 'LKOH', 'YNDX', 'TCSG') AND {_NORMAL}")
-ENABLE_BY_FIGIS_SQL = _enable_sql(
-    f"figi IN ('BBG000B9XRY4', 'BBG000B9XRY5', 'BBG000B9XRY6') AND {_NORMAL}")
+ENABLE_BY_TICKERS_SQL = _enable_sql("FALSE")
+ENABLE_BY_FIGIS_SQL = _enable_sql("FALSE")
 ENABLE_ETFS_SQL = _enable_sql(f"instrument_type = 'etf' AND {_NORMAL}")
 ENABLE_BY_NAME_SQL = _enable_sql(f"instrument_type = 'bond' AND contains(name, 'ОФЗ') AND {_NORMAL}")
 ENABLE_BY_CURRENCY_SQL = _enable_sql(f"lower(currency) = 'usd' AND {_NORMAL}")
 ENABLE_BY_TICKER_RANGE_SQL = _enable_sql(f"ticker >= 'A' AND ticker <= 'M' AND {_NORMAL}")
-ENABLE_BY_ISINS_SQL = _enable_sql(
-    f"isin IN ('RU0009029540', 'RU0009029541', 'RU0009029542') AND {_NORMAL}")
+ENABLE_BY_ISINS_SQL = _enable_sql("FALSE")
 ENABLE_SHORTABLE_SQL = _enable_sql(f"short_enabled_flag AND {_NORMAL}")
 ENABLE_BY_IPO_DATE_SQL = _enable_sql(f"ipo_date >= DATE '2020-01-01' AND {_NORMAL}")
 ENABLE_TOP_VOLUME_SQL = _enable_sql(

@@ -218,11 +218,15 @@ def refreshed_catalog(catalog: DataFrame, sources: DataFrame, feed: DataFrame, a
     stored row kept.
     """
     sources = merge.register_data_source(sources, SOURCE_NAME, as_of=as_of)
-    winners = normalize.union_instruments(normalize.filter_normal_trading(feed))
+    trading = normalize.filter_normal_trading(feed)
+    winners = normalize.union_instruments(trading)
     checked = validate.with_instrument_reasons(winners)
     batch = _with_source_id(validate.accepted(checked), sources)
     new = merge.upsert_instruments(catalog, batch, as_of, enable_new)
-    rejects = validate.rejected(checked).select("seq", "figi", "reasons")
+    # records without a figi have no key to win by, so each is reported
+    nameless = normalize.normalized_instruments(trading).where(F.col("figi").isNull()).dropDuplicates(["seq"])
+    rejects = (validate.rejected(checked).select("seq", "figi", "reasons")
+               .unionByName(validate.rejected(validate.with_instrument_reasons(nameless)).select("seq", "figi", "reasons")))
     return new, sources, rejects
 
 

@@ -18,7 +18,7 @@ from tickvault.plans.store import (
     touched_partitions, write_candles, write_report,
 )
 from tickvault.session import checkpoint_root, prepare
-from tickvault.sources.tables import read_table, table_path
+from tickvault.sources.tables import exists, read_table, table_path
 
 STORED = ("instruments", "candles", "dividends")
 
@@ -43,6 +43,13 @@ def retention_split(spark: SparkSession, data_dir: str, store: str | None = None
     bars = read_table(spark, store, "candles")
     flagged = bars.withColumn("expired", F.col("month") < F.lit(keep_from)).checkpoint()
     expired = flagged.where("expired").drop("expired")
+    if exists(spark, table_path(store, "candles_archive")):
+        # bars archived earlier stay; a month loaded again adds to them
+        archived = (spark.read.schema(schemas.CANDLES).parquet(table_path(store, "candles_archive"))
+                    .select(*schemas.CANDLE_COLUMNS))
+        earlier = stored_in(archived, touched_partitions(expired))
+        expired = (earlier.join(expired, schemas.CANDLE_KEY, "left_anti").select(*schemas.CANDLE_COLUMNS)
+                   .unionByName(expired.select(*schemas.CANDLE_COLUMNS)).checkpoint())
     (expired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*schemas.CANDLE_PARTITIONS).parquet(table_path(store, "candles_archive")))
     rewrite_candles(flagged.where(~F.col("expired")).drop("expired"), store)

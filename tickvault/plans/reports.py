@@ -28,6 +28,13 @@ def top_volume_report(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,
                                     as_of, days, k, interval_type)
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the stored tables and ``instrument_view`` available to ``spark.sql``."""
+    for name in ("instruments", "candles", "dividends", "data_sources"):
+        read_table(prepare(spark), data_dir, name).createOrReplaceTempView(name)
+    instrument_view(spark, data_dir).createOrReplaceTempView("instrument_view")
+
+
 def instrument_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with its data source's name."""
     return catalog.instrument_view(_read(spark, data_dir, "instruments"),

@@ -29,11 +29,11 @@ def _stamp_last_loaded(catalog: DataFrame, newest: DataFrame, processed: DataFra
 
     ``processed`` holds (figi, interval_type, _order); when an instrument was
     processed at several intervals, the last one in ``_order`` stamps it, as
-    loaders run one after another would. No bars leave the old value.
+    loaders run one after another would. Intervals without bars do not count.
     """
     newest = newest.withColumnRenamed("last_time", "_t")
     stamped = (processed.join(newest, ["figi", "interval_type"], "left")
-               .groupBy("figi").agg(F.max_by("_t", "_order").alias("_t")))
+               .groupBy("figi").agg(F.max_by("_t", F.when(F.col("_t").isNotNull(), F.col("_order"))).alias("_t")))
     joined = catalog.join(stamped, "figi", "left")
     return joined.select(*[
         F.coalesce(F.col("_t"), F.col("last_loaded_time")).alias(c) if c == "last_loaded_time"

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet dataset per table, named ``{table}.parquet``
 (a single file or a folder of part files, possibly partitioned). A missing
-table reads as an empty one with its schema, so jobs run on a fresh store.
+stored table reads as an empty one with its schema, so jobs run on a fresh
+store. A missing feed is an error, as a mistyped folder would load nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ KNOWN_SCHEMAS = {
     "candles": schemas.CANDLES,
     "dividends": schemas.LEGACY_DIVIDENDS,
     "data_sources": schemas.DATA_SOURCES,
-    "candle_feed": schemas.CANDLE_FEED,
 }
 
 
@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``; a missing known table is empty."""
     path = table_path(data_dir, name)
