@@ -2,8 +2,8 @@
 
 Every run of words as long as an item is a window that might be that item:
 
-1. A fixed-size table tells how many items hold a shingle. A window too poor in
-   such shingles cannot be similar enough and goes no further.
+1. Fixed-size tables tell how many items hold a shingle, and of which lengths. A
+   window too poor in shingles of items as long as itself goes no further.
 2. The remaining windows and all items get 64-bit SimHash fingerprints. The
    fingerprint is indexed by four blocks of 16 bits. Two fingerprints within
    the radius agree in some block up to a few bits, and items are listed under
@@ -84,30 +84,32 @@ def _most_in_a_row(run: np.ndarray, size: int) -> int:
     return int((run[size:] - run[:-size]).max()) if size < len(run) else int(run[-1])
 
 
-def _likely_windows(items_with, lengths):
+def _likely_windows(items_with, lengths_with, lengths):
     """Rows (doc_id, start, n_words, fingerprint, shingles) of windows that may be similar to an item."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int32()),
                         ("fingerprint", pa.int64()), ("shingles", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = items_with.value
+        known, of_length = items_with.value, lengths_with.value
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hashes, out = hash_words(text_words(text.as_py(), lower=True)), []
                 for width in sorted({min(WIDTH, n) for n in lengths}):
                     shingles = hash_windows(hashes, width)
-                    hit = known[_buckets(shingles)] > 0
+                    held_by = of_length[_buckets(shingles)]
+                    hit = held_by != 0
                     if not hit.any():
                         continue
                     run = np.concatenate(([0], np.cumsum(hit)))
                     fits = [n - width + 1 for n in lengths if min(WIDTH, n) == width and n <= len(hashes)]
-                    if not fits or _most_in_a_row(run, max(fits)) < SIMILARITY * SIMILARITY * min(fits):
+                    if not fits or _most_in_a_row(run, max(fits)) < SIMILARITY * min(fits):
                         continue
                     for n in (n for n in lengths if min(WIDTH, n) == width and n <= len(hashes)):
                         size = n - width + 1
+                        run = np.concatenate(([0], np.cumsum(held_by >> np.uint64(n % 64) & np.uint64(1), dtype=np.int64)))
                         found = run[size:] - run[:-size]
-                        # repeats of a shingle and weights below 1 only let more windows pass
-                        for start in np.flatnonzero(found >= SIMILARITY * SIMILARITY * size):
+                        # shingles of no such item weigh most, so they are a fifth of a similar window at most
+                        for start in np.flatnonzero(found >= SIMILARITY * size):
                             own = shingles[start:start + size]
                             out.append((doc_id, int(start), n, simhash(own, _weights(own, known)), own.tobytes()))
                 if out:
@@ -153,13 +155,14 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
                                           names=["bucket", "n_words"])
     buckets = items.select("item_text").mapInArrow(shingle_buckets, "bucket long, n_words int").checkpoint()
     lengths = [r[0] for r in buckets.select("n_words").distinct().orderBy("n_words").collect()]
-    counts = np.zeros(BUCKETS, np.uint32)
-    for row in buckets.groupBy("bucket").count().toLocalIterator():     # never more rows than buckets
-        counts[row["bucket"]] = row["count"]
-    items_with = spark.sparkContext.broadcast(counts)
+    counts, masks = np.zeros(BUCKETS, np.uint32), np.zeros(BUCKETS, np.uint64)
+    held = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.expr("bit_or(shiftleft(1L, n_words % 64))").alias("mask"))
+    for row in held.toLocalIterator():                                  # never more rows than buckets
+        counts[row["bucket"]], masks[row["bucket"]] = row["n"], row["mask"] & 0xFFFFFFFFFFFFFFFF
+    items_with, lengths_with = map(spark.sparkContext.broadcast, (counts, masks))
 
     windows = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).dropna()
-               .mapInArrow(_likely_windows(items_with, lengths),
+               .mapInArrow(_likely_windows(items_with, lengths_with, lengths),
                            "doc_id long, start long, n_words int, fingerprint long, shingles binary").checkpoint())
     listed = items.mapInArrow(_list_items(items_with), "n_words int, block int, value int, item_id long")
     block = F.posexplode(F.array(*(F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF)).cast("int")
