@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -29,7 +31,8 @@ CONTEXT = re.compile(r"\b(?:pass|pwd|passphrase|secret|token|credentials?|auth|a
                      re.ASCII | re.IGNORECASE)
 REACH = 48                 # characters after a context word in which candidates start
 AROUND = 400               # characters on either side that prime the compressor
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+SHORTEST = 16              # characters of a candidate
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=\-]{{{SHORTEST},}}")
 NOVEL = 0.85               # least marginal bytes per character
 IDENTIFIERS = b""" abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0123456789abcdef
 xxxxxxxxxxxxxxxx 0000000000000000 ---------------- ________________ ================ https://www.example.com/index.html
@@ -44,14 +47,20 @@ database connection session request response handler manager service factory con
 def _novel_spans(text: str, taken: list[tuple[int, int, str]], compressor: zstandard.ZstdCompressor
                  ) -> list[tuple[int, int, str]]:
     found: dict[int, int] = {}
+    tried: set[int] = set()
+    taken = sorted(taken)
+    # of the spans up to each one, the furthest end
+    starts, ends = [s[0] for s in taken], list(accumulate((s[1] for s in taken), max))
     for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
-                break
-            s = m[0]
-            if m.start() in found or not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
+        at, stop = word.end(), word.end() + REACH + SHORTEST
+        while m := CANDIDATE.search(text, at, stop):
+            m = CANDIDATE.match(text, m.start())
+            s, at = m[0], m.end()
+            if m.start() in tried:
                 continue
-            if any(m.start() < end and start < m.end() for start, end, _ in taken):
+            tried.add(m.start())
+            before = bisect_left(starts, m.end())
+            if before and ends[before - 1] > m.start() or not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
                 continue
             around = IDENTIFIERS + (text[max(0, m.start() - AROUND):m.start()] + "\n"
                                     + text[m.end():m.end() + AROUND] + "\n").encode("utf-8", "surrogatepass")
