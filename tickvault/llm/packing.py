@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.tokens import WordEncoder
+from tickvault.llm.tokens import shared_encoder
 from tickvault.session import checkpoint_root
 
 LENGTH = 4096
@@ -32,7 +32,7 @@ SALTS = 64                 # numbering of equal lengths is split this many ways
 
 def _cut(tokenizer: str, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for lo in range(0, batch.num_rows, 512):
                 some, rows = batch.slice(lo, 512), []

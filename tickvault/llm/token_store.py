@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.tokens import WordEncoder
+from tickvault.llm.tokens import shared_encoder
 
 MAGIC = b"WVM1"
 BLOCK = 512                # bits between stored counts
@@ -133,7 +133,7 @@ def _pack_documents(tokenizer: str):
     schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("content", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, doc_ids, size, start = WordEncoder(tokenizer), [], [], 0, 0
+        encoder, held, doc_ids, size, start = shared_encoder(tokenizer), [], [], 0, 0
 
         def close() -> pa.RecordBatch:
             lengths = np.array([len(x) for x in held], "<i8").tobytes()

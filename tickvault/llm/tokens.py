@@ -1,23 +1,30 @@
-"""Token ids of whole texts, with words encoded once per task.
+"""Token ids of whole texts, with words encoded once per worker process.
 
 Public tokenizers split a text before they merge, and never across the start
-of a word that follows a single space. Texts are therefore cut there, and the
-ids of each piece are remembered, which gives the same ids as encoding the
-whole text, several times faster.
+of a word that follows a single space, nor between a word and the punctuation
+or line end behind it. Texts are therefore cut at single spaces and the ids of
+each word are remembered. A word not met before is cut further, as its parts
+are mostly known. The ids are the same as those of the whole text, at a
+fraction of the time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END = 2                    # id that ends every document
-REMEMBERED = 1_000_000     # pieces kept before the memory is cleared
+REMEMBERED = 600_000       # words, and parts of words, kept before the memory is cleared
 _ODD_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# before ASCII punctuation that follows a Latin or Cyrillic letter or a digit, and around a single line end;
+# not after U+0130, whose lower case ends in a combining mark
+_PARTS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ])(?=[!-/:-@\[-`{-~])"
+                    r"|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 class WordEncoder:
@@ -26,14 +33,16 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, most of them as one text, which costs half as much as one by one."""
-        joined = [p for p in pieces if p[0] == " " and not p[-1].isspace() and not p[1].isspace()]
-        rest = list(set(pieces).difference(joined))
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        self.words: dict[str, bytes] = {}          # ids of a word with the space before it
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _learn_parts(self, parts: Iterable[str]) -> None:
+        """Encode new parts, most of them as one text, which costs less than one by one."""
+        joined, rest = [], []
+        for p in parts:
+            (joined if len(p) > 1 and p[0] == " " and not p[-1].isspace() and not p[1].isspace() else rest).append(p)
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, "<u4").tobytes()
         for lo in range(0, len(joined), 1000):
             some = joined[lo:lo + 1000]
             found = self.tokenizer.encode("".join(some), add_special_tokens=False)
@@ -41,22 +50,31 @@ class WordEncoder:
             starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
             cut = np.searchsorted(starts, ends)
             ids = np.array(found.ids, "<u4").tobytes()
-            for piece, a, b in zip(some, [0, *cut[:-1].tolist()], cut.tolist()):
-                self.known[piece] = ids[4 * a:4 * b]
+            for part, a, b in zip(some, [0, *cut[:-1].tolist()], cut.tolist()):
+                self.parts[part] = ids[4 * a:4 * b]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if len(self.parts) > REMEMBERED:
+            self.parts = {"": b""}
+        cut = [_PARTS.split(p) for p in pieces]
+        self._learn_parts(set().union(*cut).difference(self.parts))
+        look = self.parts.__getitem__
+        return [look(parts[0]) if len(parts) == 1 else b"".join(map(look, parts)) for parts in cut]
 
     def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, null as empty, each ended by ``END``."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
         end = np.array([END], "<u4").tobytes()
-        cut = []
-        for text in texts:
-            text = text or ""
-            first, *rest = _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-            cut.append([first, *map(" ".__add__, rest)] if rest else [first])
-        new = set().union(*cut).difference(self.known)
-        new.discard("")
-        self._learn(list(new))
-        self.known[""] = b""
-        look = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look, pieces)) + end, "<u4") for pieces in cut]
+        cut = [_CUT.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in (text or "" for text in texts)]
+        firsts = self._encode_pieces([words.pop(0) for words in cut])
+        new = list(set().union(*cut).difference(self.words))
+        self.words.update(zip(new, self._encode_pieces([" " + w for w in new])))
+        look = self.words.__getitem__
+        return [np.frombuffer(b"".join([first, *map(look, words), end]), "<u4") for first, words in zip(firsts, cut)]
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that later ones know most words."""
+    return WordEncoder(path)
