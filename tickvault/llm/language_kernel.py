@@ -24,6 +24,7 @@ GRAMS = (1, 2, 3)          # lengths of the n-grams
 BINS = 4096                # hashed n-grams
 MAX_EXAMPLES = 400         # training windows of each language
 MAX_LANGUAGES = 200
+SALTS = 32                 # the draw within a language is first made in this many parts
 LANDMARKS = 256
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -110,10 +111,13 @@ def learn_languages(docs: DataFrame, text_column: str = "text", label_column: st
 
     draw = F.pmod(F.xxhash64(text_column), F.lit(1 << 40))
     order = Window.partitionBy("lang").orderBy("draw")
+    part = Window.partitionBy("lang", F.col("draw") % SALTS).orderBy("draw")
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"),
                            draw.alias("draw")).dropna()
-    chosen = (labelled.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order))
-              .filter(F.col("rank") <= MAX_EXAMPLES).orderBy("rank", "lang").limit(MAX_EXAMPLES * MAX_LANGUAGES)
+    first = (labelled.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(part))
+             .filter(F.col("rank") <= MAX_EXAMPLES))           # one language may hold most documents
+    chosen = (first.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= MAX_EXAMPLES)
+              .orderBy("rank", "lang").limit(MAX_EXAMPLES * MAX_LANGUAGES)
               .select("lang", "draw"))
     rows = (labelled.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "text", "draw")
             .dropDuplicates(["lang", "draw"]).mapInArrow(one_window, "lang string, codes binary").collect())
