@@ -26,13 +26,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-CONTEXT = re.compile(r"\b(?:pass|pwd|passphrase|secret|token|credentials?|auth|authorization|bearer|login|signature|"
-                     r"(?:api|private|access|client|account|storage|encryption|signing)[ _-]?key|key)\b",
+# a context word may be part of a longer name: "_", digits, signs and a change to upper case bound it
+CONTEXT = re.compile(r"(?=[a-ceklpst])(?:(?<![a-z])|(?-i:(?=[A-Z][a-z])|(?<=[a-z])(?=[A-Z])))"
+                     r"(?:password|passwd|pass|pwd|passphrase|secret|token|credentials?|auth|authorization|bearer|login|signature|"
+                     r"(?:api|private|access|client|account|storage|encryption|signing|secret|auth)[ _-]?key|key)"
+                     r"(?:(?![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))",
                      re.ASCII | re.IGNORECASE)
 REACH = 48                 # characters after a context word in which candidates start
 AROUND = 400               # characters on either side that prime the compressor
 SHORTEST = 16              # characters of a candidate
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=\-]{{{SHORTEST},}}")
+NAME = re.compile(rf"[A-Za-z_\-]*[0-9]?=+(?=[A-Za-z0-9+/_=\-]{{{SHORTEST}}})")     # what a candidate is assigned to
 NOVEL = 0.85               # least marginal bytes per character
 IDENTIFIERS = b""" abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0123456789abcdef
 xxxxxxxxxxxxxxxx 0000000000000000 ---------------- ________________ ================ https://www.example.com/index.html
@@ -46,7 +50,7 @@ database connection session request response handler manager service factory con
 
 def _novel_spans(text: str, taken: list[tuple[int, int, str]], compressor: zstandard.ZstdCompressor
                  ) -> list[tuple[int, int, str]]:
-    found: dict[int, int] = {}
+    found: dict[int, int] = {}             # start by end
     tried: set[int] = set()
     taken = sorted(taken)
     # of the spans up to each one, the furthest end
@@ -55,19 +59,21 @@ def _novel_spans(text: str, taken: list[tuple[int, int, str]], compressor: zstan
         at, stop = word.end(), word.end() + REACH + SHORTEST
         while m := CANDIDATE.search(text, at, stop):
             m = CANDIDATE.match(text, m.start())
-            s, at = m[0], m.end()
-            if m.start() in tried:
+            name = NAME.match(text, m.start(), m.end())
+            start, at = name.end() if name else m.start(), m.end()
+            if start in tried or at in found:
                 continue
-            tried.add(m.start())
-            before = bisect_left(starts, m.end())
-            if before and ends[before - 1] > m.start() or not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
+            tried.add(start)
+            s = text[start:at]
+            before = bisect_left(starts, at)
+            if before and ends[before - 1] > start or not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
                 continue
-            around = IDENTIFIERS + (text[max(0, m.start() - AROUND):m.start()] + "\n"
-                                    + text[m.end():m.end() + AROUND] + "\n").encode("utf-8", "surrogatepass")
+            around = IDENTIFIERS + (text[max(0, start - AROUND):start] + "\n"
+                                    + text[at:at + AROUND] + "\n").encode("utf-8", "surrogatepass")
             extra = len(compressor.compress(around + s.encode())) - len(compressor.compress(around))
             if extra >= NOVEL * len(s):
-                found[m.start()] = m.end()
-    return [(start, end, "novel") for start, end in found.items()]
+                found[at] = start
+    return [(start, end, "novel") for end, start in found.items()]
 
 
 def secret_spans(text: str | None, compressor: zstandard.ZstdCompressor) -> list[tuple[int, int, str]]:
