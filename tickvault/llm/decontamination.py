@@ -1,6 +1,7 @@
 """Find benchmark items inside documents.
 
-Every run of words as long as an item is a window that might be that item:
+Every run of words as long as an item is a window that might be that item. A
+document shorter than the item is one window as a whole:
 
 1. Fixed-size tables tell how many items hold a shingle, and of which lengths. A
    window too poor in shingles of items as long as itself goes no further.
@@ -85,7 +86,7 @@ def _most_in_a_row(run: np.ndarray, size: int) -> int:
 
 
 def _likely_windows(items_with, lengths_with, lengths):
-    """Rows (doc_id, start, n_words, fingerprint, shingles) of windows that may be similar to an item."""
+    """Rows (doc_id, start, n_words, fingerprint, shingles) of windows that may be similar to an item of ``n_words``."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int32()),
                         ("fingerprint", pa.int64()), ("shingles", pa.binary())])
 
@@ -101,11 +102,10 @@ def _likely_windows(items_with, lengths_with, lengths):
                     if not hit.any():
                         continue
                     run = np.concatenate(([0], np.cumsum(hit)))
-                    fits = [n - width + 1 for n in lengths if min(WIDTH, n) == width and n <= len(hashes)]
-                    if not fits or _most_in_a_row(run, max(fits)) < SIMILARITY * min(fits):
+                    fits = {n: min(n, len(hashes)) - width + 1 for n in lengths if min(WIDTH, n) == width}
+                    if _most_in_a_row(run, max(fits.values())) < SIMILARITY * min(fits.values()):
                         continue
-                    for n in (n for n in lengths if min(WIDTH, n) == width and n <= len(hashes)):
-                        size = n - width + 1
+                    for n, size in fits.items():
                         run = np.concatenate(([0], np.cumsum(held_by >> np.uint64(n % 64) & np.uint64(1), dtype=np.int64)))
                         found = run[size:] - run[:-size]
                         # shingles of no such item weigh most, so they are a fifth of a similar window at most
@@ -122,7 +122,8 @@ def _likely_windows(items_with, lengths_with, lengths):
 def _compare(items_with):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_id, start, n_words, own, item_id, text = (batch.column(i) for i in range(6))
+            doc_id, start, item_words, own, item_id, text = (batch.column(i) for i in range(6))
+            n_words = pa.array([len(a.as_buffer()) // 8 + min(WIDTH, n) - 1 for a, n in zip(own, item_words.to_pylist())], pa.int32())
             alike = [similarity(np.frombuffer(a.as_buffer(), np.uint64), _item_shingles(b.as_py())[1], items_with.value)
                      for a, b in zip(own, text)]
             yield pa.record_batch([doc_id, item_id, start, n_words, pa.array(alike, pa.float64())],
@@ -135,8 +136,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
     """The best match of each item in each document that holds it.
 
     Returns ``doc_id, item_id, start_word, n_words, similarity`` for every pair
-    with a weighted shingle similarity of at least ``SIMILARITY``. Items shorter
-    than a shingle are matched as one. Nulls, texts without words and empty
+    with a weighted shingle similarity of at least ``SIMILARITY``. ``n_words`` is
+    the length of the passage in the document. Items shorter than a shingle are
+    matched as one. Nulls, texts without words and empty
     tables match nothing; rows without an id cannot be reported and are left
     out. Repeated rows give one result. Other columns are ignored.
     """
