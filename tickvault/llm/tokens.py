@@ -5,7 +5,8 @@ of a word that follows a single space, nor between a word and the punctuation
 or line end behind it. Texts are therefore cut at single spaces and the ids of
 each word are remembered. A word not met before is cut further, as its parts
 are mostly known. The ids are the same as those of the whole text, at a
-fraction of the time.
+fraction of the time. A text that contains a token added to the vocabulary, such
+as an end mark, is encoded whole, as a cut could go through the mark.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ _PARTS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ])(?=[!-/:-@\[-`{-~
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer file at ``path``; no special tokens are added or recognised."""
+    """Encodes texts with the tokenizer file at ``path``; none are added, and those in the text keep their ids."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # without regard to case, as some are looked for in the normalized text
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
         self.words: dict[str, bytes] = {}          # ids of a word with the space before it
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -66,12 +69,15 @@ class WordEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         end = np.array([END], "<u4").tobytes()
-        cut = [_CUT.split(t) if _ODD_SPACE.search(t) else t.split(" ") for t in (text or "" for text in texts)]
+        texts = [text or "" for text in texts]
+        whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
+        cut = [[""] if i in whole else _CUT.split(t) if _ODD_SPACE.search(t) else t.split(" ") for i, t in enumerate(texts)]
         firsts = self._encode_pieces([words.pop(0) for words in cut])
         new = list(set().union(*cut).difference(self.words))
         self.words.update(zip(new, self._encode_pieces([" " + w for w in new])))
         look = self.words.__getitem__
-        return [np.frombuffer(b"".join([first, *map(look, words), end]), "<u4") for first, words in zip(firsts, cut)]
+        return [np.array([*whole[i], END], "<u4") if i in whole else np.frombuffer(b"".join([first, *map(look, words), end]), "<u4")
+                for i, (first, words) in enumerate(zip(firsts, cut))]
 
 
 @cache
