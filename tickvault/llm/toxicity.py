@@ -4,8 +4,9 @@ The lexicon holds words, and beginnings of words for inflected terms, that
 labelled toxic documents use and clean ones do not. Its trie is walked together
 with a Levenshtein automaton: a state is the set of trie nodes that a word may
 have reached and the edits spent on the way. States are kept, so each is worked
-out once. What a hit counts for depends on the words around it: in quotation
-marks, or near a verb of reporting, a term is likely quoted rather than meant.
+out once. Digits and signs inside a word are read as letters of it. What a hit
+counts for depends on the words around it: in quotation marks, or near a verb of
+reporting, a term is likely quoted rather than meant.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ MIN_DOCS, MIN_SHARE = 3, 0.015        # toxic documents that must have a term, i
 MIN_RATIO, MIN_DEVIATION = 4.0, 4.5   # and how much more often than clean ones, also in standard deviations
 SURE_RATIO = 50.0                     # from here on a term counts in full
 MAX_TERMS = 2000
-FUZZY_FROM = 6                        # a shorter term must match exactly
+FUZZY_FROM = 4                        # a shorter term must match exactly
 CONTEXT = 6                           # words on either side that are read for signs of quotation
 WINDOW = 60                           # words within which hits add up to abuse
 QUOTED, MISSPELLED = 0.2, 0.8         # what such a hit counts for
 WORD = re.compile(r"[^\W\d_]+")
+# digits and signs may stand for letters; what does not match as a whole is tried in smaller parts
+RUN = re.compile(r"[^\W_]+(?:[-._'’@$€£!|+*#%&^~]+[^\W_]+)*")
+PARTS = (re.compile(r"[^\W_]+(?:[@$€£!|+*#%&^~]+[^\W_]+)*"), WORD)
 REPORTING = frozenset("""said says say wrote writes called calls quote quoted quotes word words term terms slur
 insult insults means meaning defined reported alleged""".split())
 QUOTES = "\"“”„«»‹›‘"
@@ -129,13 +133,15 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, tuple[float, bo
         found = Counter()
         for text in texts:
             own = set(WORD.findall(text.lower()))
-            found.update({w for w in own if len(w) >= SHORTEST}
+            found.update({w for w in own if len(w) >= SHORTEST - 1}           # one letter less may be a misspelling
                          | {w[:k] + "*" for w in own for k in range(SHORTEST, min(LONGEST, len(w)) + 1)})
         return found
 
     found, ordinary = documents_with(toxic), documents_with(clean)
     rated = []
     for term, n in found.items():
+        if len(term.rstrip("*")) < SHORTEST:
+            continue
         usual = (ordinary[term] + 0.5) / (len(clean) + 1)
         share, expected = n / len(toxic), usual * len(toxic)
         if n >= MIN_DOCS and share >= MIN_SHARE and share >= MIN_RATIO * usual and n - expected >= MIN_DEVIATION * (expected + 0.5) ** 0.5:
@@ -157,24 +163,41 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, tuple[float, bo
     return {t: (worth, fuzzy and t not in crowded) for t, (worth, fuzzy) in terms.items()}
 
 
+def _words_in(run: str, automaton: LexiconAutomaton, level: int = 0) -> list[tuple[int, int, str, float]]:
+    """``(start, end, word, worth)`` of the words in a run of letters, digits and signs.
+
+    The run is one word if it counts for more than any of its parts.
+    """
+    whole = [(0, len(run), run, automaton.match(run))]
+    if WORD.fullmatch(run):
+        return whole
+    parts = [(m.start() + start, m.start() + end, word, worth) for m in PARTS[level].finditer(run)
+             for start, end, word, worth in _words_in(m[0], automaton, level + 1)]
+    return whole if whole[0][3] > max((p[3] for p in parts), default=0.0) else parts
+
+
 def abuse(text: str | None, automaton: LexiconAutomaton, known: dict[str, float]) -> tuple[float, float, float]:
     """How much abuse a whole text holds, the most within one window of words, and how much per 100 words."""
     lowered = (text or "").lower()
-    own = set(WORD.findall(lowered))
-    for word in own.difference(known):
-        known[word] = automaton.match(word)
-    hits = {w for w in own if known[w]}
-    if not hits:
+    own = set(RUN.findall(lowered))
+    for run in own.difference(known):
+        known[run] = max((worth for *_, worth in _words_in(run, automaton)), default=0.0)
+    if not any(map(known.__getitem__, own)):
         return 0.0, 0.0, 0.0
-    at, worth, words = [], [], [(m.start(), m.end(), m[0]) for m in WORD.finditer(lowered)]
-    for i, (start, end, word) in enumerate(words):
-        if word in hits:
+    at, worth, words = [], [], []
+    for m in RUN.finditer(lowered):
+        if m[0].isalpha():
+            words.append((m.start(), m.end(), m[0], known[m[0]]))
+        else:
+            words += [(m.start() + start, m.start() + end, *word) for start, end, *word in _words_in(m[0], automaton)]
+    for i, (start, end, _, counts_for) in enumerate(words):
+        if counts_for:
             near = words[max(0, i - CONTEXT):i + CONTEXT + 1]
             before, after = lowered[near[0][0]:start], lowered[end:near[-1][1] + 1]
             quoted = (any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-                      or any(w in REPORTING for _, _, w in near))
+                      or any(w in REPORTING for _, _, w, _ in near))
             at.append(i)
-            worth.append(known[word] * (QUOTED if quoted else 1.0))
+            worth.append(counts_for * (QUOTED if quoted else 1.0))
     total = np.concatenate(([0.0], np.cumsum(worth)))
     ends = np.searchsorted(at, np.array(at) + WINDOW)
     return float(total[-1]), float((total[ends] - total[:-1]).max()), float(100 * total[-1] / len(words))
