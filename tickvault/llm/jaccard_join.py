@@ -215,10 +215,15 @@ def _place_sets(width: int):
 
 
 def _placed(texts: DataFrame, nodes: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """The shingle set of every member, once for each region it belongs to."""
+    """The shingle set of every member, once for each region it belongs to.
+
+    Of different texts with one id, only those whose fingerprint is the node's are placed. Should several
+    have equal sets, the node comes more than once, which adds no links to others.
+    """
     wanted = members.groupBy("node").agg(F.collect_set("pivot").alias("pivots")).join(nodes, "node")
     return (texts.join(wanted.hint("shuffle_hash"), texts.doc_id == wanted.first_doc)
-            .select("node", "text", "pivots").dropDuplicates(["node"])
+            .select("node", "text", "pivots", F.xxhash64("text").alias("digest")).dropDuplicates(["node", "digest"])
+            .select("node", "text", "pivots")
             .mapInArrow(_place_sets(width), "pivot long, node long, shingles binary"))
 
 
