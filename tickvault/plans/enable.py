@@ -1,11 +1,13 @@
 """Enable recipes over a data folder: each returns the whole updated catalog.
 
 The list-valued recipes (tickers, figis, ISINs) change nothing unless the
-caller names some. ``save_catalog`` stores what a recipe returns.
+caller names some; ``for_first_disabled`` names the next ones in line. ``save_catalog`` stores what a recipe returns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators import catalog, series
@@ -58,6 +60,15 @@ def enable_by_isins(spark: SparkSession, data_dir: str, isins=()) -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir), catalog.by_isins(isins))
 
 
+def for_first_disabled(recipe: Callable[..., DataFrame], column: str, n: int = 20) -> Callable[[SparkSession, str], DataFrame]:
+    """A list-valued recipe for the first ``n`` values of ``column`` among disabled instruments in normal trading."""
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        waiting = _catalog(spark, data_dir).filter("NOT enabled AND trading_status = 'normal_trading'")
+        values = waiting.select(column).dropna().distinct().orderBy(column).limit(n).collect()
+        return recipe(spark, data_dir, [v[0] for v in values])
+    return run
+
+
 def enable_shortable(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.enable_where(_catalog(spark, data_dir), catalog.shortable())
 
@@ -86,15 +97,22 @@ def _enable_sql(predicate: str) -> str:
 
 
 _NORMAL = "trading_status = 'normal_trading'"
+
+
+def _first_disabled_sql(column: str) -> str:
+    return _enable_sql(f"{column} IN (SELECT DISTINCT {column} FROM instruments WHERE NOT enabled AND {_NORMAL} "
+                       f"AND {column} IS NOT NULL ORDER BY {column} LIMIT 20) AND {_NORMAL}")
+
+
 ENABLE_BY_TYPE_CURRENCY_SQL = _enable_sql(
     f"instrument_type = 'share' AND lower(currency) = 'rub' AND {_NORMAL}")
-ENABLE_BY_TICKERS_SQL = _enable_sql("FALSE")
-ENABLE_BY_FIGIS_SQL = _enable_sql("FALSE")
+ENABLE_BY_TICKERS_SQL = _first_disabled_sql("ticker")
+ENABLE_BY_FIGIS_SQL = _first_disabled_sql("figi")
 ENABLE_ETFS_SQL = _enable_sql(f"instrument_type = 'etf' AND {_NORMAL}")
 ENABLE_BY_NAME_SQL = _enable_sql(f"instrument_type = 'bond' AND contains(name, 'ОФЗ') AND {_NORMAL}")
 ENABLE_BY_CURRENCY_SQL = _enable_sql(f"lower(currency) = 'usd' AND {_NORMAL}")
 ENABLE_BY_TICKER_RANGE_SQL = _enable_sql(f"ticker >= 'A' AND ticker <= 'M' AND {_NORMAL}")
-ENABLE_BY_ISINS_SQL = _enable_sql("FALSE")
+ENABLE_BY_ISINS_SQL = _first_disabled_sql("isin")
 ENABLE_SHORTABLE_SQL = _enable_sql(f"short_enabled_flag AND {_NORMAL}")
 ENABLE_BY_IPO_DATE_SQL = _enable_sql(f"ipo_date >= DATE '2020-01-01' AND {_NORMAL}")
 ENABLE_TOP_VOLUME_SQL = _enable_sql(
