@@ -34,9 +34,9 @@ def _cut(tokenizer: str, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                some, rows = batch.slice(lo, 512), []
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode_all(some.column(1).to_pylist())):
+            for lo in range(0, batch.num_rows, 2048):
+                some, rows = batch.slice(lo, 2048), []
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode_all(some.column(1))):
                     rows += [(doc_id, at, min(length, len(ids) - at), zlib.crc32(ids[at:at + length].tobytes()), len(ids))
                              for at in range(0, len(ids), length)]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)],

@@ -143,10 +143,10 @@ def _pack_documents(tokenizer: str):
             return pa.record_batch([pa.array([part], pa.int32()), pa.array([start], pa.int64()),
                                     pa.array([size], pa.int64()), pa.array([content], pa.binary())], schema=schema)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                some = batch.slice(lo, 512)
+            for lo in range(0, batch.num_rows, 2048):
+                some = batch.slice(lo, 2048)
                 part = some.column(0)[0].as_py()
-                for doc_id, ids in zip(some.column(1).to_pylist(), encoder.encode_all(some.column(2).to_pylist())):
+                for doc_id, ids in zip(some.column(1).to_pylist(), encoder.encode_all(some.column(2))):
                     held.append(ids)
                     doc_ids.append(doc_id)
                     size += len(ids)

@@ -1,31 +1,23 @@
-"""Token ids of whole texts, with words encoded once per worker process.
+"""Token ids of whole texts, with each distinct piece encoded once per worker process.
 
-Public tokenizers split a text before they merge, and never across the start
-of a word that follows a single space, nor between a word and the punctuation
-or line end behind it. Texts are therefore cut at single spaces and the ids of
-each word are remembered. A word not met before is cut further, as its parts
-are mostly known. The ids are the same as those of the whole text, at a
-fraction of the time. A text that contains a token added to the vocabulary, such
-as an end mark, is encoded whole, as a cut could go through the mark.
+The ids are the same as those of the whole text, at a fraction of the time. A
+text that contains a token added to the vocabulary, such as an end mark, is
+encoded whole, as a cut could go through the mark.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tickvault.llm.pieces import PieceMemory
+
 END = 2                    # id that ends every document
-REMEMBERED = 600_000       # words, and parts of words, kept before the memory is cleared
-_ODD_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-# before ASCII punctuation that follows a Latin or Cyrillic letter or a digit, and around a single line end;
-# not after U+0130, whose lower case ends in a combining mark
-_PARTS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ])(?=[!-/:-@\[-`{-~])"
-                    r"|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 class WordEncoder:
@@ -33,54 +25,29 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        # without regard to case, as some are looked for in the normalized text
-        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
-        self.words: dict[str, bytes] = {}          # ids of a word with the space before it
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _learn_parts(self, parts: Iterable[str]) -> None:
-        """Encode new parts, most of them as one text, which costs less than one by one."""
-        joined, rest = [], []
-        for p in parts:
-            (joined if len(p) > 1 and p[0] == " " and not p[-1].isspace() and not p[1].isspace() else rest).append(p)
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        for lo in range(0, len(joined), 1000):
-            some = joined[lo:lo + 1000]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(p) for p in some])
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-            cut = np.searchsorted(starts, ends)
-            ids = np.array(found.ids, "<u4").tobytes()
-            for part, a, b in zip(some, [0, *cut[:-1].tolist()], cut.tolist()):
-                self.parts[part] = ids[4 * a:4 * b]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.memory = PieceMemory(self._encode)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if len(self.parts) > REMEMBERED:
-            self.parts = {"": b""}
-        cut = [_PARTS.split(p) for p in pieces]
-        self._learn_parts(set().union(*cut).difference(self.parts))
-        look = self.parts.__getitem__
-        return [look(parts[0]) if len(parts) == 1 else b"".join(map(look, parts)) for parts in cut]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+    def encode_all(self, texts: pa.Array | Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, null as empty, each ended by ``END``."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        end = np.array([END], "<u4").tobytes()
-        texts = [text or "" for text in texts]
-        whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
-        cut = [[""] if i in whole else _CUT.split(t) if _ODD_SPACE.search(t) else t.split(" ") for i, t in enumerate(texts)]
-        firsts = self._encode_pieces([words.pop(0) for words in cut])
-        new = list(set().union(*cut).difference(self.words))
-        self.words.update(zip(new, self._encode_pieces([" " + w for w in new])))
-        look = self.words.__getitem__
-        return [np.array([*whole[i], END], "<u4") if i in whole else np.frombuffer(b"".join([first, *map(look, words), end]), "<u4")
-                for i, (first, words) in enumerate(zip(firsts, cut))]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        marked = np.zeros(len(texts), bool)
+        for mark in self.added:      # without regard to case, as some are looked for in the normalized text
+            marked |= pc.match_substring(texts, mark, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
+        cut = pc.if_else(pa.array(marked), None, texts) if marked.any() else texts
+        ids, ends = self.memory.text_ids(cut)
+        ids = np.insert(ids, ends, END).astype("<u4", copy=False)
+        found = np.split(ids, ends[:-1] + np.arange(1, len(ends))) if len(ends) else []
+        where = np.flatnonzero(marked).tolist()
+        for i, whole in zip(where, self._encode([texts[i].as_py() for i in where])):
+            found[i] = np.array([*whole, END], "<u4")
+        return found
 
 
 @cache
 def shared_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs, so that later ones know most words."""
+    """One encoder for all tasks that a worker process runs, so that later ones know most pieces."""
     return WordEncoder(path)
