@@ -9,10 +9,12 @@ others are gathered in bulk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 REMEMBERED = 1_000_000     # pieces kept before the memory starts anew
 
@@ -60,27 +62,30 @@ def cut_places(data: np.ndarray) -> np.ndarray:
 class PieceMemory:
     """Encodes texts piece by piece with ``encode``, which takes new pieces and returns the ids of each."""
 
-    def __init__(self, encode: Callable[[list[str]], list[Iterable[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
         self.encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _number(self, pieces: list[str]) -> np.ndarray:
-        """The place of each piece in the memory, which learns those it does not know."""
-        if len(self.numbers) > REMEMBERED:
+    def _number(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece in the memory, which learns those it does not know."""
+        if len(self.known) > REMEMBERED:
             self._forget()
-        new = [p for p in pieces if p not in self.numbers]
-        if new:
-            found = self.encode(new)
+        places = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            learned = pieces.take(pa.array(new))
+            found = self.encode(learned.to_numpy(zero_copy_only=False).tolist())
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            places[new] = len(self.known) + np.arange(len(new))
+            self.known = pa.concat_arrays([self.known, learned])
             self.ids = np.concatenate([self.ids, flat])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        return places
 
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text ends among them; null is empty."""
@@ -95,7 +100,7 @@ class PieceMemory:
         places[offsets - first] = True
         starts = np.flatnonzero(places)
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts + first), data).dictionary_encode()
-        number = self._number(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        number = self._number(pieces.dictionary)[pieces.indices.to_numpy()]
         begin, size = self.ends[number], self.ends[number + 1] - self.ends[number]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]

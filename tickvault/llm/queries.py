@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import (compression_bands, decontamination, jaccard_join, language_kernel, packing,
-                           secret_novelty, slot_sharding, token_store, toxicity)
+from tickvault.llm import (compression_bands, decontamination, jaccard_join, language_kernel, lexical_search, packing,
+                           prefix_bpe, secret_novelty, slot_sharding, token_store, toxicity)
 from tickvault.session import new_work_dir
 
 SHARDS = 40
@@ -87,3 +87,18 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (slot_sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids, and of the bytes they decode to."""
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    encoded = _table(spark, data_dir, "documents").select("doc_id", prefix_bpe.encode_text("text", path).alias("ids"))
+    return (encoded.withColumn("decoded", prefix_bpe.decode_ids("ids", path))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
