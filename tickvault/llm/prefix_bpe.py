@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -128,6 +129,7 @@ class ByteBpe:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.vocabulary = Vocabulary(ranks)
+        self.tokens = pa.array(self.vocabulary.tokens, pa.large_binary())
         self.sizes = np.array([len(t) for t in self.vocabulary.tokens], np.int64)
         self.split = regex.compile(split)
         self.memory = PieceMemory(self._encode)
@@ -190,5 +192,11 @@ def encode_text(text: Column | str, path: str) -> Column:
 def decode_ids(ids: Column | str, path: str) -> Column:
     """The bytes that an array of ids stands for; null for null."""
     def decode(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if a is None else _shared(path).decode(a) for a in arrays.to_pylist()], pa.binary())
+        # taking tokens lays their bytes side by side, so only the ends of the texts are left to find
+        tokens = _shared(path).tokens.take(arrays.flatten())
+        ends = np.concatenate([[0], np.cumsum(arrays.value_lengths().fill_null(0).to_numpy())])
+        _, offsets, data = tokens.buffers()
+        places = np.frombuffer(offsets, np.int64, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int64)
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(arrays), [None, pa.py_buffer(places[ends]), data])
+        return pc.if_else(arrays.is_valid(), texts, None).cast(pa.binary())
     return F.arrow_udf(decode, "binary")(ids)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import nsmallest
 
 import pyarrow as pa
@@ -32,10 +32,10 @@ HELD = 500_000             # distinct words or grams a task counts before it pas
 FIRST, LAST = "\x02", "\x03"
 
 
-def _counted(counts: Iterator[Counter]) -> Iterator[pa.RecordBatch]:
-    """Pass on counts when a task holds many of them, and at its end."""
+def _counted(found: Iterator[Iterable[str]]) -> Iterator[pa.RecordBatch]:
+    """Count words or grams; counts are passed on when a task holds many of them, and at its end."""
     held = Counter()
-    for more in counts:
+    for more in found:
         held.update(more)
         if len(held) > HELD:
             yield pa.record_batch([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "n"])
@@ -50,7 +50,7 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3, text_c
     lower-cased. Null and empty texts have none; other columns are ignored.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(Counter(WORD.findall(text.as_py().encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")))
+        return _counted(WORD.findall(text.as_py().encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
                         for batch in batches for text in batch.column(0) if text.is_valid)
     return (docs.select(F.col(text_column)).mapInArrow(count, "word string, n long")
             .filter(F.char_length("word") >= min_length)
@@ -60,7 +60,7 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3, text_c
 def gram_frequencies(words: DataFrame) -> dict[str, float]:
     """Share among all grams of their length, for the grams that have at least ``KNOWN``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(Counter(padded[i:i + size] for size in range(SHORTEST, LONGEST + 1) for i in range(len(padded) - size + 1))
+        return _counted([padded[i:i + size] for size in range(SHORTEST, LONGEST + 1) for i in range(len(padded) - size + 1)]
                         for batch in batches for padded in (FIRST + w + LAST for w in batch.column(0).to_pylist()))
     total = words.agg(F.sum(F.char_length("word") + 1)).first()[0] or 0
     grams = words.select("word").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -115,7 +115,7 @@ def _keys(frequent: Broadcast):
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of distinct words one edit apart, both ways round: ``word, n, near, near_n``."""
     frequent = words.sparkSession.sparkContext.broadcast(gram_frequencies(words))
-    keyed = words.select("word", "n").mapInArrow(_keys(frequent), "word string, n long, from_keys array<long>, to_keys array<long>")
+    keyed = words.select("word", "n").mapInArrow(_keys(frequent), "word string, n long, from_keys array<long>, to_keys array<long>").checkpoint()
     left = keyed.select("word", "n", F.explode("from_keys").alias("key"))
     right = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("to_keys").alias("key"))
     pairs = left.join(right, "key").filter(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
