@@ -196,3 +196,17 @@ def test_record_without_figi_is_reported(spark, scratch):
         spark.read.parquet(f"{source}/instruments.parquet"), spark.read.parquet(f"{source}/data_sources.parquet"),
         one.withColumn("figi", F.lit(None).cast("string")), AS_OF)
     assert [r.figi for r in rejects.collect()] == [None]
+
+
+def test_quote_board_is_the_same_however_the_feed_is_cut(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    landing = f"{scratch}/landing"
+    _landing(spark, data_dir, landing, 3)
+    board = lambda *args, **kw: sorted(map(str, streams.stream_quote_board(spark, data_dir, *args, **kw).collect()))
+    whole = board()
+    store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
+    first = board(store, ckpt, landing=landing, glob="part-000.parquet")
+    assert board(store, ckpt, landing=landing, files_per_batch=1) == whole != first
+    with open(f"{landing}/part-001.parquet", "rb") as src, open(f"{landing}/replayed.parquet", "wb") as dst:
+        dst.write(src.read())
+    assert board(store, ckpt, landing=landing) == whole

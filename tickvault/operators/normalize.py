@@ -111,19 +111,20 @@ def filter_normal_trading(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("trading_status") == NORMAL_TRADING_ENUM)
 
 
-def normalize_candles(feed: DataFrame, once: bool = True) -> DataFrame:
+def normalize_candles(feed: DataFrame, once: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Provider bars as exact decimal prices and UTC wall-clock times.
 
     With ``once`` copies of a landed row collapse here. Loaders pass False:
     they keep the highest ``seq`` per bar key anyway, which collapses copies
-    without a separate shuffle of the whole feed.
+    without a separate shuffle of the whole feed. ``keep`` names further feed
+    columns to carry along.
     """
     rows = _once(feed) if once else feed
     return rows.select(
         "seq", "figi", "interval_type",
         F.col("time").cast("timestamp_ntz").alias("time"),
         *[money_to_decimal(F.col(p)).alias(f"{p}_price") for p in ("open", "high", "low", "close")],
-        "volume",
+        "volume", *keep,
     )
 
 

@@ -29,7 +29,12 @@ def last_dividend_date(dividends: DataFrame) -> DataFrame:
 
 
 def duplicate_dividends(dividends: DataFrame) -> DataFrame:
-    """Dividend keys stored more than once, with the id a clean-up keeps."""
+    """Dividend keys stored more than once, with the id a clean-up keeps.
+
+    Tables that loaders have written have one row per key and no ids.
+    """
+    if "id" not in dividends.columns:
+        dividends = dividends.withColumn("id", F.lit(None).cast("bigint"))
     return (dividends.groupBy("figi", "payment_date")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("min_id"))
             .where(F.col("copies") > 1))
@@ -40,8 +45,11 @@ def dedup_dividends(dividends: DataFrame) -> DataFrame:
 
     ``min_by`` over a struct is an aggregate, so repeated keys collapse in a
     partial aggregate before the shuffle; keys are fine-grained (a payment
-    date each), so no key is hot.
+    date each), so no key is hot. Tables that loaders have written have no ids
+    and one row per key already.
     """
+    if "id" not in dividends.columns:
+        return dividends
     rest = [c for c in schemas.LEGACY_DIVIDEND_COLUMNS if c not in ("figi", "payment_date")]
     kept = (dividends.groupBy("figi", "payment_date")
             .agg(F.min_by(F.struct(*rest), F.col("id")).alias("_row")))

@@ -35,6 +35,29 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     instrument_view(spark, data_dir).createOrReplaceTempView("instrument_view")
 
 
+# The past year's monthly bars of every enabled instrument, with the dividend dates in each month
+MONTHLY_CHART_SQL = """
+SELECT v.figi, v.ticker, v.name, v.data_source_name, c.time, c.close_price, c.volume,
+  COALESCE(p.payments, 0) AS payments
+FROM instrument_view v
+JOIN candles c ON c.figi = v.figi
+LEFT JOIN (SELECT figi, CAST(date_trunc('month', payment_date) AS DATE) AS month, COUNT(DISTINCT payment_date) AS payments
+           FROM dividends GROUP BY 1, 2) p
+  ON p.figi = c.figi AND p.month = CAST(date_trunc('month', c.time) AS DATE)
+WHERE v.enabled AND c.interval_type = 'CANDLE_INTERVAL_MONTH'
+  AND c.time >= TIMESTAMP '2025-02-01 00:00:00' AND c.time < TIMESTAMP '2026-02-01 00:00:00'
+"""
+
+
+def sql_report(spark: SparkSession, data_dir: str, statement: str = MONTHLY_CHART_SQL) -> DataFrame:
+    """The answer to a SELECT over the stored tables and ``instrument_view``.
+
+    The names stay usable for further statements in the session.
+    """
+    register_views(spark, data_dir)
+    return spark.sql(statement)
+
+
 def instrument_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with its data source's name."""
     return catalog.instrument_view(_read(spark, data_dir, "instruments"),
@@ -142,6 +165,8 @@ SELECT i.figi, i.ticker, i.name, i.instrument_type, i.currency, i.lot_size, i.is
 FROM instruments i LEFT JOIN data_sources s ON s.id = i.data_source_id
 """
 
+SQL_REPORT_SQL = f"WITH instrument_view AS ({INSTRUMENT_VIEW_SQL}) {MONTHLY_CHART_SQL}"
+
 LAST_CANDLE_TIME_SQL = """
 SELECT figi, interval_type, MAX(time) AS last_time FROM candles GROUP BY figi, interval_type
 """

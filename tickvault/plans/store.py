@@ -36,6 +36,23 @@ def open_store(spark: SparkSession, data_dir: str, store: str | None,
     return store
 
 
+STORED_TABLES = {"data_sources": schemas.DATA_SOURCES, "instruments": schemas.CATALOG,
+                 "candles": schemas.CANDLES, "dividends": schemas.DIVIDENDS}
+
+
+def create_store(spark: SparkSession, store: str | None = None) -> str:
+    """Return a store with every stored table; those it lacks start without rows."""
+    store = store or new_work_dir(spark, "store")
+    for name, schema in STORED_TABLES.items():
+        if not exists(spark, table_path(store, name)):
+            empty = spark.createDataFrame([], schema)
+            if name == "candles":
+                write_candles(empty, store, whole=True)
+            else:
+                empty.write.parquet(table_path(store, name))
+    return store
+
+
 def _laid_out(bars: DataFrame) -> DataFrame:
     """Range-partition bars on (interval, month, figi, time) before writing.
 
@@ -49,6 +66,8 @@ def _laid_out(bars: DataFrame) -> DataFrame:
 
 
 SERIES_TABLE = "candle_series"
+SERIES_SCHEMA = ("interval_type string, month string, figi string, first_time timestamp_ntz, "
+                 "last_time timestamp_ntz, bars bigint")
 
 
 def write_candles(bars: DataFrame, store: str, whole: bool = False,
@@ -115,7 +134,7 @@ def series_last_times(spark: SparkSession, store: str, wanted: DataFrame) -> Dat
     path = table_path(store, SERIES_TABLE)
     if not exists(spark, path):
         return series_last_time(read_table(spark, store, "candles"), wanted)
-    summary = spark.read.parquet(path).join(
+    summary = spark.read.schema(SERIES_SCHEMA).parquet(path).join(
         F.broadcast(wanted.select("interval_type").distinct()), "interval_type", "left_semi")
     return summary.groupBy("figi", "interval_type").agg(F.max("last_time").alias("last_time"))
 
