@@ -276,7 +276,9 @@ def _link_large(placed: DataFrame, percent: int) -> DataFrame:
               .select(*columns, F.lit(True).alias("asking"), block("open_blocks").alias("i"), every("blocks").alias("j")))
     others = members.select(*columns, F.lit(False).alias("asking"), every("open_blocks").alias("i"),
                             block("blocks").alias("j"))
-    return links.union(asking.union(others).groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long"))
+    # rows lie by pivot; without a new deal all blocks of a region would meet in one task
+    blocks = asking.union(others).repartition("pivot", "i", "j")
+    return links.union(blocks.groupBy("pivot", "i", "j").applyInArrow(compare, "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.words import shingle_set
+from tickvault.session import checkpoint_root
 
 MAX_TOXIC, MAX_CLEAN = 3000, 6000     # labelled documents that the lexicon is learned from
-MAX_SAMPLE_CHARS = 50_000             # of each of them
 SHORTEST, LONGEST = 4, 12             # characters of a learned word beginning
 MIN_DOCS, MIN_SHARE = 3, 0.015        # toxic documents that must have a term, in number and share
 MIN_RATIO, MIN_DEVIATION = 4.0, 4.5   # and how much more often than clean ones, also in standard deviations
@@ -214,54 +214,85 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.dot(self.weights, (1.0, *np.log1p(amounts))))))
 
 
-def without_copies(texts: list[str]) -> list[str]:
-    """Leave out near copies, so that what they share does not pass for a common term.
+def shingle_ends(text: str | None) -> tuple[int, int]:
+    """The smallest and the largest hash of a text's word shingles."""
+    shingles = shingle_set(text)
+    return (int(shingles[0]), int(shingles[-1])) if len(shingles) else (0, 0)
 
-    Copies most likely agree in the smallest or largest hash of their word shingles.
+
+def without_copies(ends: list[tuple[int, int]]) -> list[int]:
+    """Places of texts to keep, so that what near copies share does not pass for a common term.
+
+    Copies most likely agree in one of their ``shingle_ends``.
     """
-    seen: set[tuple[str, int]] = set()
+    lows: set[int] = set()
+    highs: set[int] = set()
     kept = []
-    for text in texts:
-        shingles = shingle_set(text)
-        ends = {("low", int(shingles[0])), ("high", int(shingles[-1]))} if len(shingles) else {("none", 0)}
-        if not ends & seen:
-            kept.append(text)
-        seen |= ends
+    for i, (low, high) in enumerate(ends):
+        if low not in lows and high not in highs:
+            kept.append(i)
+        lows.add(low)
+        highs.add(high)
     return kept
 
 
-def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Learn the lexicon and fit the weights; without examples of both kinds the lexicon stays empty."""
-    toxic, clean = without_copies(toxic), without_copies(clean)
-    if not toxic or not clean:
-        return ToxicityModel()
-    model = ToxicityModel(learn_terms(toxic, clean))
-    automaton, known = LexiconAutomaton(model.terms), {}
-    x = np.array([(1.0, *np.log1p(abuse(t, automaton, known))) for t in toxic + clean])
+def fit_weights(toxic: list[tuple[float, ...]], clean: list[tuple[float, ...]]) -> tuple[float, ...]:
+    """Logistic weights that tell the amounts of abuse in toxic texts from those in clean ones."""
+    x = np.array([(1.0, *np.log1p(amounts)) for amounts in toxic + clean])
     y = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
-    w, small = np.array(model.weights), 0.05 * np.eye(x.shape[1])
+    w, small = np.array(ToxicityModel().weights), 0.05 * np.eye(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
         slope = x.T @ (y - p) - small @ w
         w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + small, slope).clip(-3, 3)
-    model.weights = tuple(w.tolist())
-    return model
+    return tuple(w.tolist())
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What learning terms needs of each example: its distinct words, and how to know its copies."""
+    for batch in batches:
+        texts = [t.as_py() or "" for t in batch.column(2)]
+        words = [" ".join(sorted(set(WORD.findall(t.lower())))) for t in texts]
+        low, high = zip(*map(shingle_ends, texts)) if texts else ((), ())
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(words, pa.string()),
+                               pa.array(low, pa.uint64()).cast(pa.int64(), safe=False), pa.array(high, pa.uint64()).cast(pa.int64(), safe=False)],
+                              names=["label", "digest", "words", "low", "high"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic") -> ToxicityModel:
     """Fit a model on at most ``MAX_TOXIC`` and ``MAX_CLEAN`` labelled documents, drawn by a hash of their ids.
 
-    Rows of ``labels`` without an id or label are ignored.
+    Their texts are read whole, in tasks: only distinct words and amounts of
+    abuse come together. Rows of ``labels`` without an id or label are ignored;
+    without examples of both kinds the lexicon stays empty.
     """
+    checkpoint_root(docs.sparkSession)
     known = (labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label"))
              .dropna().distinct())
     draw = lambda value, n: known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = draw(1, MAX_TOXIC).union(draw(0, MAX_CLEAN))
-    rows = (docs.select(F.col(id_column).alias("doc_id"), F.substring(F.col(text_column), 1, MAX_SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").select("label", "text").collect())
-    rows = sorted((r["label"], r["text"] or "") for r in rows)
-    return fit_model([t for y, t in rows if y == 1], [t for y, t in rows if y == 0])
+    examples = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+                .join(F.broadcast(chosen), "doc_id").select("label", F.xxhash64("text").alias("digest"), "text").checkpoint())
+    rows = sorted(map(tuple, examples.mapInArrow(_examples, "label int, digest long, words string, low long, high long").collect()))
+    kinds = [[r for r in rows if r[0] == label] for label in (1, 0)]
+    toxic, clean = ([kind[i] for i in without_copies([r[3:] for r in kind])] for kind in kinds)
+    if not toxic or not clean:
+        return ToxicityModel()
+    model = ToxicityModel(learn_terms([r[2] for r in toxic], [r[2] for r in clean]))
+    kept = {r[:2] for r in toxic + clean}
+
+    def amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, seen = LexiconAutomaton(model.terms), {}
+        for batch in batches:
+            found = [(label, *abuse(text.as_py(), automaton, seen)) for label, digest, text in
+                     zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)) if (label, digest) in kept]
+            yield pa.RecordBatch.from_pylist([dict(zip(("label", "total", "most", "share"), f)) for f in found], schema=pa.schema(
+                [("label", pa.int32()), *((n, pa.float64()) for n in ("total", "most", "share"))]))
+
+    measured = sorted(map(tuple, examples.mapInArrow(amounts, "label int, total double, most double, share double").collect()))
+    model.weights = fit_weights([r[1:] for r in measured if r[0] == 1], [r[1:] for r in measured if r[0] == 0])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
