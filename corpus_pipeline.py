@@ -22,11 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest id stays.
 
-    Documents without an id stay, as nothing can tell which one is meant.
+    Documents are told apart by id and text, so different texts under one id are
+    judged one by one, and a row given twice stays once.
     """
-    copies = (jaccard_join.jaccard_components(docs).filter("component_id <> doc_id")
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    known = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.jaccard_components(known, "_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = known.select("_row", "doc_id").groupBy("_row").agg(F.min("doc_id").alias("doc_id"), (F.count("*") > 1).alias("_repeated"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "_repeated"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row", "first._repeated")
+    found = known.join(kept, "_row").select(*docs.columns, "_row", "_repeated")
+    once = found.filter("NOT _repeated").unionByName(found.filter("_repeated").dropDuplicates(["_row"]))
+    return once.select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
