@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from tickvault import schemas
 from tickvault.plans import enable, loads, maintenance, reports, streams
-from tickvault.plans.store import open_store, write_candles
+from tickvault.plans.store import merge_candles, open_store, replace_table, write_candles
+from tickvault.session import local_path
 from tickvault.sources.tables import read_table
 from tickvault.streaming import candles as stream
 
@@ -210,3 +211,31 @@ def test_quote_board_is_the_same_however_the_feed_is_cut(spark, scratch):
     with open(f"{landing}/part-001.parquet", "rb") as src, open(f"{landing}/replayed.parquet", "wb") as dst:
         dst.write(src.read())
     assert board(store, ckpt, landing=landing) == whole
+
+
+def test_failed_replacement_leaves_the_old_table(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    store = open_store(spark, source, f"{scratch}/store", ("instruments",))
+    old = read_table(spark, store, "instruments")
+    changed = old.withColumn("ticker", F.lit("X"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(changed.withColumn("name", F.when(F.col("figi") == old.agg(F.max("figi")).first()[0], F.raise_error(F.lit("stopped")))
+                                         .otherwise(F.col("name"))), store, "instruments")
+    assert sorted(read_table(spark, store, "instruments").collect(), key=str) == sorted(old.collect(), key=str)
+    replace_table(changed, store, "instruments")
+    assert {r.ticker for r in read_table(spark, store, "instruments").collect()} == {"X"} != {r.ticker for r in old.collect()}
+
+
+def test_a_new_store_writes_only_changed_months(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    store = open_store(spark, source, None, ("candles",))
+    bars = read_table(spark, store, "candles")
+    before = bars.checkpoint()
+    assert _bars(bars) == _bars(read_table(spark, source, "candles"))
+    one = bars.orderBy("time", "figi").limit(1).withColumn("volume", F.lit(-7).cast("bigint")).checkpoint()
+    table, _ = merge_candles(spark, store, one.select(*schemas.CANDLE_KEY, *schemas.CANDLE_VALUES), AS_OF)
+    months = [os.path.relpath(root, f"{local_path(store)}/candles.parquet") for root, _, files in os.walk(f"{local_path(store)}/candles.parquet")
+              if "month=" in root]
+    row = one.first()
+    assert months == [f"interval_type={row.interval_type}/month={row.month}"]
+    assert table.count() == before.count() and before.exceptAll(table).count() == 1 == table.where("volume = -7").count()

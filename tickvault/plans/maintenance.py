@@ -26,7 +26,7 @@ STORED = ("instruments", "candles", "dividends")
 def partition_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rows and bytes of every monthly partition of the stored bars, largest first."""
     prepare(spark)
-    store = open_store(spark, data_dir, store, ("candles",))
+    store = open_store(spark, data_dir, store, ("candles",), copy_bars=True)
     return partition_sizes(read_table(spark, store, "candles"))
 
 
@@ -39,7 +39,7 @@ def retention_split(spark: SparkSession, data_dir: str, store: str | None = None
     """
     prepare(spark)
     checkpoint_root(spark)
-    store = open_store(spark, data_dir, store, ("candles",))
+    store = open_store(spark, data_dir, store, ("candles",), copy_bars=True)
     bars = read_table(spark, store, "candles")
     flagged = bars.withColumn("expired", F.col("month") < F.lit(keep_from)).checkpoint()
     expired = flagged.where("expired").drop("expired")
@@ -75,7 +75,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, store: str | None = None)
     """Delete instruments named by delete requests, with their bars and dividends."""
     prepare(spark)
     checkpoint_root(spark)
-    store = open_store(spark, data_dir, store, STORED)
+    store = open_store(spark, data_dir, store, STORED, copy_bars=True)
     figis = (read_table(spark, data_dir, "catalog_changes").where(F.col("action") == "delete")
              .select("figi").distinct().checkpoint())
     catalog = read_table(spark, store, "instruments")
@@ -125,7 +125,7 @@ def cascade_rekey(spark: SparkSession, data_dir: str, store: str | None = None)
     """Give instruments new figis in the catalog, bars and dividends; refuse collisions."""
     prepare(spark)
     checkpoint_root(spark)
-    store = open_store(spark, data_dir, store, STORED)
+    store = open_store(spark, data_dir, store, STORED, copy_bars=True)
     catalog = read_table(spark, store, "instruments")
     bars = read_table(spark, store, "candles")
     divs = read_table(spark, store, "dividends")

@@ -6,9 +6,8 @@ any job can read a store as its data folder. Bars are partitioned by
 touches (a literal partition filter, pruned when the plan is made) and
 overwrites only those (dynamic partition overwrite), so history is never
 rewritten.
-Small tables (catalog, dividends, sources) are replaced whole: the new
-version is checkpointed into the shared checkpoint folder before the old
-files are overwritten.
+Small tables (catalog, dividends, sources) are replaced whole: a new version is
+written beside the old one, which stays readable if the write fails.
 """
 
 from __future__ import annotations
@@ -18,21 +17,29 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.session import checkpoint_root, new_work_dir
-from tickvault.sources.tables import exists, read_table, table_path
+from tickvault.sources.tables import base_path, exists, find_table, read_table, table_path, versions
 
 
 def open_store(spark: SparkSession, data_dir: str, store: str | None,
-               tables: tuple[str, ...]) -> str:
-    """Return a store folder holding ``tables``; missing ones are copied once
-    from ``data_dir`` (a new store under the checkpoint folder if none given)."""
+               tables: tuple[str, ...], copy_bars: bool = False) -> str:
+    """Return a store folder holding ``tables``; missing ones are copied once from ``data_dir``.
+
+    If none is given, a new store is started under the checkpoint folder. It
+    leaves the bars where they are and writes only the months that a job
+    changes; all others are read in place. ``copy_bars`` says that the job needs
+    files of its own, as when it removes months.
+    """
+    in_place = store is None and not copy_bars
     store = store or new_work_dir(spark, "store")
     for name in tables:
-        if not exists(spark, table_path(store, name)) and exists(spark, table_path(data_dir, name)):
-            df = read_table(spark, data_dir, name)
-            if name == "candles":
-                write_candles(df, store, whole=True)
-            else:
-                df.write.mode("overwrite").parquet(table_path(store, name))
+        if find_table(spark, store, name) or not find_table(spark, data_dir, name):
+            continue
+        if name != "candles":
+            read_table(spark, data_dir, name).write.parquet(table_path(store, name))
+        elif in_place:
+            spark.createDataFrame([(data_dir,)], "folder string").coalesce(1).write.text(base_path(store))
+        elif not exists(spark, base_path(store)):
+            write_candles(read_table(spark, data_dir, name), store, whole=True)
     return store
 
 
@@ -44,7 +51,7 @@ def create_store(spark: SparkSession, store: str | None = None) -> str:
     """Return a store with every stored table; those it lacks start without rows."""
     store = store or new_work_dir(spark, "store")
     for name, schema in STORED_TABLES.items():
-        if not exists(spark, table_path(store, name)):
+        if not find_table(spark, store, name):
             empty = spark.createDataFrame([], schema)
             if name == "candles":
                 write_candles(empty, store, whole=True)
@@ -117,8 +124,8 @@ def ensure_series_summary(spark: SparkSession, store: str) -> None:
 
     Built once, it is kept current by every later write of bars.
     """
-    if not exists(spark, table_path(store, SERIES_TABLE)) and exists(
-            spark, table_path(store, "candles")):
+    if not exists(spark, table_path(store, SERIES_TABLE)) and (
+            exists(spark, table_path(store, "candles")) or exists(spark, base_path(store))):
         _refresh_series(spark, store, None)
 
 
@@ -194,13 +201,14 @@ def write_report(df: DataFrame, store: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, store: str, name: str) -> DataFrame:
     """Replace an unpartitioned stored table with ``df`` and return it re-read.
 
-    ``df`` may read the table it replaces, so it is first checkpointed into
-    the shared checkpoint folder, which also cuts its lineage.
+    The rows go to a new folder that readers take once it is complete. So ``df``
+    may read the table it replaces, and a failed write changes nothing. Two
+    writers cannot take the same number; the later one fails.
     """
-    checkpoint_root(df.sparkSession)
-    staged = df.checkpoint()
-    staged.write.mode("overwrite").parquet(table_path(store, name))
-    return read_table(df.sparkSession, store, name)
+    spark = df.sparkSession
+    number = max((n for n, _, _ in versions(spark, store, name)), default=0) + 1
+    df.write.parquet(f"{store.rstrip('/')}/{name}.versions/{number:08d}")
+    return read_table(spark, store, name)
 
 
 def rewrite_candles(bars: DataFrame, store: str) -> DataFrame:
