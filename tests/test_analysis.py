@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, data_root, duck, rows_of
 from tickvault.operators import gaps, history, returns
-from tickvault.plans import analysis, archives, reports, setup, streams
+from tickvault.plans import analysis, archives, maintenance, reports, setup, streams
 from tickvault.plans import gaps as gap_jobs
-from tickvault.plans.feeds import NORMALIZE_CANDLES_SQL
 from tickvault.sources.tables import read_table
 
+PRICES = ["open_price", "high_price", "low_price", "close_price"]
 CASES = {
     "bar_history": (analysis.bar_history, analysis.BAR_HISTORY_SQL),
     "reconcile_intervals": (analysis.reconcile_intervals, analysis.RECONCILE_INTERVALS_SQL),
+    "catalog_drift": (analysis.catalog_drift, analysis.CATALOG_DRIFT_SQL),
+    "thin_history": (maintenance.thin_history, maintenance.THIN_HISTORY_SQL),
     "sql_report": (reports.sql_report, reports.SQL_REPORT_SQL),
     "stream_quote_board": (streams.stream_quote_board, streams.STREAM_QUOTE_BOARD_SQL),
     "first_load": (setup.first_load, setup.FIRST_LOAD_SQL),
@@ -34,13 +36,27 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_total_return_matches_reference_sql(spark, folder):
+@pytest.mark.parametrize("job, sql, exact", [(analysis.total_return, analysis.TOTAL_RETURN_SQL, 4),
+                                             (analysis.market_index, analysis.MARKET_INDEX_SQL, 3)])
+def test_running_products_match_reference_sql(spark, folder, job, sql, exact):
     data_dir = os.path.join(data_root(), folder)
-    _, got = rows_of(analysis.total_return(spark, data_dir).orderBy("figi", "time").toArrow())
-    _, want = rows_of(duck(data_dir).sql(analysis.TOTAL_RETURN_SQL).to_arrow_table())
+    _, got = rows_of(job(spark, data_dir).toArrow())
+    _, want = rows_of(duck(data_dir).sql(sql).to_arrow_table())
     assert len(got) == len(want) > 0
     for a, b in zip(got, want):
-        assert a[:4] == b[:4] and [float(x) for x in a[4:]] == pytest.approx([float(x) for x in b[4:]], rel=1e-7)
+        assert a[:exact] == b[:exact] and [float(x) for x in a[exact:]] == pytest.approx([float(x) for x in b[exact:]], rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_missing_prices_are_mended(spark, scratch, folder):
+    data_dir, con = os.path.join(data_root(), folder), duck(os.path.join(data_root(), folder))
+    rows = gap_jobs.mend_prices(spark, data_dir, f"{scratch}/store")
+    archive_bars = archives.archive_parse(spark, data_dir).toArrow()
+    con.register("archive_bars", archive_bars)
+    assert_same(rows, con, gap_jobs.MEND_PRICES_SQL)
+    stored = read_table(spark, f"{scratch}/store", "candles")
+    assert stored.join(rows, ["figi", "time", "interval_type", *PRICES, "volume"], "left_semi").count() == rows.count()
+    assert stored.where(F.lit(0).isin([F.col(p) for p in PRICES])).count() == rows.where("source = 'none'").count()
 
 
 def test_dividends_are_reinvested_at_the_next_bar(spark):
@@ -86,7 +102,7 @@ def test_gaps_are_found_and_filled(spark, scratch, folder):
     con = duck(data_dir)
     archive_bars = archives.archive_parse(spark, data_dir).select("figi", "time").toArrow()
     con.register("archive_bars", archive_bars)
-    assert_same(rows, con, gap_jobs.REPAIR_GAPS_SQL % NORMALIZE_CANDLES_SQL)
+    assert_same(rows, con, gap_jobs.REPAIR_GAPS_SQL)
     after = read_table(spark, f"{scratch}/store", "candles")
     assert before.exceptAll(after).count() == 0
     assert after.count() - before.count() == (rows.agg(F.sum("bars_filled")).first()[0] or 0)

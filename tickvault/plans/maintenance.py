@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault import schemas
+from tickvault import intervals, schemas
+from tickvault.functions.times import as_wall_clock, month_label
+from tickvault.operators.resample import resample_candles
 from tickvault.plans.store import (
     open_store, partition_sizes, replace_table, rewrite_candles, stored_in,
     touched_partitions, write_candles, write_report,
 )
-from tickvault.session import checkpoint_root, prepare
+from tickvault.session import SNAPSHOT_AS_OF, checkpoint_root, prepare
 from tickvault.sources.tables import exists, read_table, table_path
 
 STORED = ("instruments", "candles", "dividends")
@@ -56,6 +58,26 @@ def retention_split(spark: SparkSession, data_dir: str, store: str | None = None
     return flagged
 
 
+def thin_history(spark: SparkSession, data_dir: str, store: str | None = None, keep_from: str = "2025_01",
+                 as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """Replace minute bars of months before ``keep_from`` by daily bars; returns the new bars.
+
+    A day that already has a stored daily bar keeps it. Every instrument keeps a
+    bar on each date on which it had one, and a second run changes nothing.
+    """
+    prepare(spark)
+    store = open_store(spark, data_dir, store, ("candles",), copy_bars=True)
+    bars = read_table(spark, store, "candles")
+    day = intervals.resolve("1day")
+    old = (F.col("interval_type") == intervals.MINUTE.name) & (F.col("month") < keep_from)
+    dated = lambda df: df.withColumn("_day", F.col("time").cast("date"))
+    stored_days = dated(bars.where(F.col("interval_type") == day.name)).select("figi", "_day").distinct()
+    daily = dated(resample_candles(bars.where(old), (day,))).join(stored_days, ["figi", "_day"], "left_anti")
+    daily = (daily.withColumn("created_at", as_wall_clock(as_of)).withColumn("month", month_label(F.col("time")))
+             .select(*schemas.CANDLE_COLUMNS))
+    return rewrite_candles(bars.where(~old).unionByName(daily), store)
+
+
 def _delete_bars(spark: SparkSession, store: str, figis: DataFrame) -> None:
     """Remove the bars of ``figis``, rewriting only the partitions holding them."""
     bars = read_table(spark, store, "candles")
@@ -180,3 +202,16 @@ SELECT change_id, figi, new_figi, reason IS NULL AS applied, reason,
     AS dividends_moved
 FROM j
 """
+
+THIN_HISTORY_SQL = """
+WITH old AS (SELECT * FROM candles WHERE interval_type = 'CANDLE_INTERVAL_1_MIN' AND month < '2025_01')
+SELECT figi, time, open_price, high_price, low_price, close_price, volume, interval_type, created_at, month
+FROM candles WHERE NOT (interval_type = 'CANDLE_INTERVAL_1_MIN' AND month < '2025_01')
+UNION ALL
+SELECT figi, date_trunc('day', time) AS day, arg_min(open_price, time), MAX(high_price), MIN(low_price),
+  arg_max(close_price, time), CAST(SUM(volume) AS BIGINT), 'CANDLE_INTERVAL_DAY', TIMESTAMP '2026-01-15 00:00:00',
+  strftime(date_trunc('day', time), '%Y_%m')
+FROM old WHERE NOT EXISTS (SELECT 1 FROM candles d WHERE d.figi = old.figi AND d.interval_type = 'CANDLE_INTERVAL_DAY'
+                           AND CAST(d.time AS DATE) = CAST(old.time AS DATE))
+GROUP BY figi, date_trunc('day', time)
+"""
