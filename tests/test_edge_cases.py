@@ -251,3 +251,17 @@ def test_damaged_member_does_not_stop_the_others(spark):
     df = spark.createDataFrame([("x/F_2024.zip", content)], "path string, content binary")
     assert [r.line for r in archive_lines(df).collect()] == ["good;line"]
     assert [tuple(r) for r in archive_status(df).select("readable", "damaged").collect()] == [(True, ["a.csv"])]
+
+
+def test_chosen_intervals_give_the_same_bars_as_all_together(spark):
+    first = dt.datetime(2024, 1, 30, 23, 58)
+    rows = [("F1", first + dt.timedelta(minutes=37 * n), Decimal(n % 7 + 2), Decimal(n % 7 + 5), Decimal(n % 7 + 1), Decimal(n % 5 + 2), n,
+             "CANDLE_INTERVAL_1_MIN") for n in range(300)]
+    bars = spark.createDataFrame(rows, "figi string, time timestamp_ntz, open_price decimal(20,9), high_price decimal(20,9), "
+                                 "low_price decimal(20,9), close_price decimal(20,9), volume bigint, interval_type string")
+    every = {tuple(r) for r in resample_candles(bars).collect()}
+    assert len({r[1] for r in every}) == 12
+    for labels in (["1month"], ["1day"], ["5min"], ["2hour", "1week"]):
+        chosen = tuple(intervals.BY_LABEL[label] for label in labels)
+        assert {tuple(r) for r in resample_candles(bars, chosen).collect()} == {
+            r for r in every if r[1] in {i.name for i in chosen}}
