@@ -36,8 +36,9 @@ REACH = 48                 # characters after a context word in which candidates
 AROUND = 400               # characters on either side that prime the compressor
 SHORTEST = 16              # characters of a candidate
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=\-]{{{SHORTEST},}}")
-NAME = re.compile(rf"[A-Za-z_\-]*[0-9]?=+(?=[A-Za-z0-9+/_=\-]{{{SHORTEST}}})")     # what a candidate is assigned to
-NOVEL = 0.85               # least marginal bytes per character
+NAME = re.compile(rf"[A-Za-z_\-]{{0,64}}[0-9]?=+(?=[A-Za-z0-9+/_=\-]{{{SHORTEST}}})")     # what a candidate is assigned to
+PIECE = 256                # characters of a candidate that are weighed; its span is reported whole
+NOVEL = 0.68               # least marginal bytes per character; about 1 in 25 long names in code exceeds it
 IDENTIFIERS = b""" abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0123456789abcdef
 xxxxxxxxxxxxxxxx 0000000000000000 ---------------- ________________ ================ https://www.example.com/index.html
 public static final void return function import export default const class interface implements extends
@@ -55,23 +56,25 @@ def _novel_spans(text: str, taken: list[tuple[int, int, str]], compressor: zstan
     taken = sorted(taken)
     # of the spans up to each one, the furthest end
     starts, ends = [s[0] for s in taken], list(accumulate((s[1] for s in taken), max))
+    run_end = 0                            # of the unbroken run of characters last seen
     for word in CONTEXT.finditer(text):
         at, stop = word.end(), word.end() + REACH + SHORTEST
         while m := CANDIDATE.search(text, at, stop):
-            m = CANDIDATE.match(text, m.start())
-            name = NAME.match(text, m.start(), m.end())
-            start, at = name.end() if name else m.start(), m.end()
+            if m.start() >= run_end:
+                run_end = CANDIDATE.match(text, m.start()).end()
+            name = NAME.match(text, m.start(), min(run_end, m.start() + PIECE))
+            start, at = name.end() if name else m.start(), run_end
             if start in tried or at in found:
                 continue
             tried.add(start)
-            s = text[start:at]
+            piece = text[start:min(at, start + PIECE)]
             before = bisect_left(starts, at)
-            if before and ends[before - 1] > start or not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
+            if before and ends[before - 1] > start or not (re.search(r"\d", piece) and re.search(r"[A-Za-z]", piece)):
                 continue
             around = IDENTIFIERS + (text[max(0, start - AROUND):start] + "\n"
                                     + text[at:at + AROUND] + "\n").encode("utf-8", "surrogatepass")
-            extra = len(compressor.compress(around + s.encode())) - len(compressor.compress(around))
-            if extra >= NOVEL * len(s):
+            extra = len(compressor.compress(around + piece.encode())) - len(compressor.compress(around))
+            if extra >= NOVEL * len(piece):
                 found[at] = start
     return [(start, end, "novel") for end, start in found.items()]
 
