@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.words import hash_windows, hash_words
 
-# (bytes from, lowest ratio, highest ratio) of compressed to plain size
-BANDS = ((0, 0.0, 9.0), (128, 0.35, 1.05), (256, 0.32, 0.92), (512, 0.29, 0.86), (1024, 0.27, 0.80),
-         (2048, 0.25, 0.76), (4096, 0.22, 0.73), (16384, 0.20, 0.72))
+# (bytes from, lowest ratio, highest ratio) of compressed to plain size. From 1280 bytes on, the upper limits lie between
+# prose and random letters; in shorter texts only random letters and digits stand out.
+BANDS = ((0, 0.0, 9.0), (128, 0.35, 1.05), (256, 0.32, 0.88), (512, 0.29, 0.75), (1024, 0.27, 0.65), (1280, 0.27, 0.60),
+         (2048, 0.25, 0.57), (4096, 0.22, 0.54), (16384, 0.20, 0.50))
 CHUNK = 4096               # bytes of a chunk; a rest under a quarter of it is not judged
 BAD_CHUNKS = 0.25          # a larger share of chunks outside their band rejects a text
 SYMBOLS = "#*$%&|<>"
