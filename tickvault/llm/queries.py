@@ -84,7 +84,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, with near equal bytes in each."""
-    return (slot_sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS)
+    slot_map = new_work_dir(spark, "slot-map")
+    return (slot_sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS, slot_map)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"))
 

@@ -12,6 +12,9 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickvault.session import checkpoint_root
+from tickvault.sources.tables import exists
+
 SLOTS = 4096
 RECORD_BYTES = 16          # stored beside each text
 MAP_SCHEMA = "version int, slot int, shard int"
@@ -48,16 +51,19 @@ def balanced_map(weights: dict[int, int], shards: int) -> dict[int, int]:
 
 
 def rebalanced_map(old: dict[int, int], weights: dict[int, int], shards: int) -> dict[int, int]:
-    """Edit a map for new weights or more shards, moving few slots.
+    """Edit a map for new weights or another number of shards, moving few slots.
 
-    Slots only leave shards above the mean, and only for the shard that holds
-    least, as long as the move brings the two closer.
+    Slots of shards that no longer exist go where least is held. Others only
+    leave the fullest shard, and only for the one that holds least, as long as
+    the move brings the two closer.
     """
     new, held = dict(old), [0] * shards
     members: dict[int, list[int]] = {s: [] for s in range(shards)}
-    for slot, shard in old.items():
-        held[shard] += weights.get(slot, 0)
-        members[shard].append(slot)
+    for slot in sorted(old, key=lambda s: (old[s] >= shards, -weights.get(s, 0), s)):
+        if old[slot] >= shards:
+            new[slot] = min(range(shards), key=held.__getitem__)
+        held[new[slot]] += weights.get(slot, 0)
+        members[new[slot]].append(slot)
     for own in members.values():
         own.sort(key=lambda s: (weights.get(s, 0), s))
     while True:
@@ -87,17 +93,38 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> dict
     return {r["slot"]: r["shard"] for r in stored.filter(F.col("version") == version).collect()}
 
 
-def assign_shards(docs: DataFrame, shards: int, slot_map: dict[int, int] | None = None,
+def current_map(spark: SparkSession, weights: dict[int, int], shards: int, path: str) -> dict[int, int]:
+    """The map kept at ``path``, as it stands after this call.
+
+    The first call stores a balanced map as version 1. Later ones edit the
+    latest version where shards have become uneven or their number has changed,
+    and store the result as the next version; an unchanged map is not stored again.
+    """
+    if not exists(spark, path):
+        save_map(spark, balanced_map(weights, shards), 1, path)
+        return load_map(spark, path)
+    version = spark.read.schema(MAP_SCHEMA).parquet(path).agg(F.max("version")).first()[0]
+    old = load_map(spark, path, version)
+    new = rebalanced_map(old, weights, shards)
+    if new != old:
+        save_map(spark, new, version + 1, path)
+    return new
+
+
+def assign_shards(docs: DataFrame, shards: int, map_path: str,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Put every row into a shard and number the rows of each shard from 0.
 
-    Returns ``doc_id, size, text_crc32, virtual_slot, shard, position``. Without
-    a map, one is made from the bytes per slot. Rows are numbered slot by slot,
-    so no task ever holds more than a slot. Nulls and repeated rows are kept.
+    Returns ``doc_id, size, text_crc32, virtual_slot, shard, position``. The map
+    from slots to shards is kept at ``map_path`` and used again by later calls, so
+    rows move only where ``current_map`` edits it. Rows are numbered slot by slot,
+    so no task ever holds more than a slot. Nulls and repeated rows are kept. Texts
+    are read once; ids and sizes are checkpointed for the steps that follow.
     """
     spark = docs.sparkSession
-    placed = with_slots(docs, id_column, text_column)
-    slot_map = balanced_map(slot_bytes(placed), shards) if slot_map is None else slot_map
+    checkpoint_root(spark)
+    placed = with_slots(docs, id_column, text_column).checkpoint()
+    slot_map = current_map(spark, slot_bytes(placed), shards, map_path)
     where = spark.createDataFrame(list(slot_map.items()), "virtual_slot int, shard int")
     before = (placed.groupBy("virtual_slot").count().join(F.broadcast(where), "virtual_slot")
               .withColumn("before", F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("count"))
