@@ -3,8 +3,9 @@
 A shard holds the ids of consecutive documents as a wavelet matrix: one plane
 of bits per binary digit, highest first, where each plane sorts the ids before
 it by their digit. With a running count of ones, any id can be read, counted or
-located in as many steps as there are planes. A file is compressed to the bits
-that its largest id needs.
+located in as many steps as there are planes. A file has only the planes that its
+largest id needs. Each plane is compressed in blocks, and a question opens only
+the blocks that it touches.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.tokens import shared_encoder
 
-MAGIC = b"WVM1"
-BLOCK = 512                # bits between stored counts
+MAGIC = b"WVM2"
+BLOCK = 1 << 16            # bits of a plane that are compressed together
 SHARD_TOKENS = 1 << 20     # a shard is closed at this many ids; a document is never split
 FILE_SCHEMA = "part int, start long, n_tokens long, content binary"
 
@@ -30,19 +33,45 @@ def pack_shard(ids: np.ndarray) -> bytes:
     """The file content for a sequence of ids."""
     planes = int(ids.max()).bit_length() if len(ids) else 0
     now = ids.astype(np.uint16 if planes <= 16 else np.uint32)
+    compressor = zstandard.ZstdCompressor(level=3)
     out = [MAGIC, struct.pack("<QB", len(ids), planes)]
     for plane in reversed(range(planes)):
         ones = (now >> plane) & 1 != 0
-        bits = np.packbits(ones, bitorder="little")
-        size = -(-len(bits) // 64) * 64
-        padded = np.zeros(size, np.uint8)
-        padded[:len(bits)] = bits
-        per_block = np.bitwise_count(padded.view("<u8")).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
-        out += [padded.tobytes(), np.concatenate(([0], np.cumsum(per_block, dtype=np.uint32))).astype("<u4").tobytes()]
+        starts = range(0, len(ones), BLOCK)
+        blocks = [compressor.compress(np.packbits(ones[i:i + BLOCK], bitorder="little").tobytes()) for i in starts]
+        counts = np.cumsum([0, *(np.count_nonzero(ones[i:i + BLOCK]) for i in starts)])
+        out += [counts.astype("<u8").tobytes(), np.array([len(x) for x in blocks], "<u4").tobytes(), *blocks]
         now = np.concatenate((now[~ones], now[ones]))
     return b"".join(out)
 
 
+class Plane:
+    """One plane of bits, in compressed blocks with the ones before each."""
+
+    def __init__(self, content: bytes, at: int, n: int):
+        n_blocks = -(-n // BLOCK)
+        self.counts = np.frombuffer(content, "<u8", n_blocks + 1, at)
+        at += 8 * (n_blocks + 1)
+        ends = at + 4 * n_blocks + np.cumsum([0, *np.frombuffer(content, "<u4", n_blocks, at)], dtype=np.int64)
+        self.end, self.zeros = int(ends[-1]), n - int(self.counts[-1])
+        open_block = zstandard.ZstdDecompressor().decompress
+        self.block = lru_cache(2)(lambda k: open_block(content[ends[k]:ends[k + 1]]))
+
+    def ones(self, i: int) -> int:
+        """Ones among the first ``i`` bits."""
+        k, rest = divmod(i, BLOCK)
+        if not rest:
+            return int(self.counts[k])
+        whole, odd = divmod(rest, 8)
+        bits = self.block(k)
+        part = (bits[whole] & ((1 << odd) - 1)).bit_count() if odd else 0
+        return int(self.counts[k]) + int.from_bytes(bits[:whole], "little").bit_count() + part
+
+    def bits(self) -> np.ndarray:
+        """The whole plane, packed into bytes."""
+        return np.frombuffer(b"".join(map(self.block, range(len(self.counts) - 1))), np.uint8)
+
+
 class TokenShard:
     """Reads, counts and locates ids in the content of one shard file."""
 
@@ -50,33 +79,22 @@ class TokenShard:
         if content[:4] != MAGIC:
             raise ValueError("not a token shard")
         self.n, n_planes = struct.unpack_from("<QB", content, 4)
-        at, blocks = 13, -(-self.n // BLOCK)
-        self.planes = []
+        self.planes: list[Plane] = []
+        at = 13
         for _ in range(n_planes):
-            bits = np.frombuffer(content, np.uint8, blocks * BLOCK // 8, at)
-            at += len(bits)
-            counts = np.frombuffer(content, "<u4", blocks + 1, at)
-            at += 4 * len(counts)
-            self.planes.append((bits, counts, self.n - int(counts[-1])))
+            self.planes.append(Plane(content, at, self.n))
+            at = self.planes[-1].end
 
     def __len__(self) -> int:
         return self.n
 
     @staticmethod
-    def _ones(plane: tuple, i: int) -> int:
-        """Ones among the first ``i`` bits."""
-        bits, counts, _ = plane
-        block, rest = divmod(i, BLOCK)
-        part = int.from_bytes(bits[block * BLOCK // 8:(i + 7) // 8].tobytes(), "little") & ((1 << rest) - 1)
-        return int(counts[block]) + part.bit_count()
-
-    @classmethod
-    def _find(cls, plane: tuple, n: int, bit: int, k: int) -> int:
+    def _find(plane: Plane, n: int, bit: int, k: int) -> int:
         """Position of the bit equal to ``bit`` that has ``k`` such bits before it."""
         low, high = 0, n
         while low < high:
             mid = (low + high) // 2
-            ones = cls._ones(plane, mid + 1)
+            ones = plane.ones(mid + 1)
             low, high = (low, mid) if (ones if bit else mid + 1 - ones) > k else (mid + 1, high)
         return low
 
@@ -85,17 +103,16 @@ class TokenShard:
             raise IndexError(i)
         value = 0
         for plane in self.planes:
-            ones = self._ones(plane, i)
-            bit = self._ones(plane, i + 1) - ones
+            ones = plane.ones(i)
+            bit = plane.ones(i + 1) - ones
             value = 2 * value + bit
-            i = plane[2] + ones if bit else i - ones
+            i = plane.zeros + ones if bit else i - ones
         return value
 
     def _range(self, value: int, start: int, end: int) -> tuple[int, int]:
-        for k, plane in enumerate(reversed(range(len(self.planes)))):
-            a, b = self._ones(self.planes[k], start), self._ones(self.planes[k], end)
-            zeros = self.planes[k][2]
-            start, end = (zeros + a, zeros + b) if value >> plane & 1 else (start - a, end - b)
+        for plane, digit in zip(self.planes, reversed(range(len(self.planes)))):
+            a, b = plane.ones(start), plane.ones(end)
+            start, end = (plane.zeros + a, plane.zeros + b) if value >> digit & 1 else (start - a, end - b)
         return start, end
 
     def count(self, value: int, start: int = 0, end: int | None = None) -> int:
@@ -112,7 +129,7 @@ class TokenShard:
         i = self._range(value, 0, self.n)[0] + k
         for plane, digits in zip(reversed(self.planes), range(len(self.planes))):
             bit = value >> digits & 1
-            i = self._find(plane, self.n, bit, i - plane[2] if bit else i)
+            i = self._find(plane, self.n, bit, i - plane.zeros if bit else i)
         return i
 
     def ids(self) -> np.ndarray:
@@ -120,11 +137,11 @@ class TokenShard:
         n_planes = len(self.planes)
         kind = np.uint16 if n_planes <= 16 else np.uint32
         now = np.zeros(self.n, kind)
-        for digit, (bits, _, zeros) in enumerate(reversed(self.planes)):
-            ones = np.unpackbits(bits, count=self.n, bitorder="little").view(bool)
+        for digit, plane in enumerate(reversed(self.planes)):
+            ones = np.unpackbits(plane.bits(), count=self.n, bitorder="little").view(bool)
             before = np.empty_like(now)
-            before[~ones] = now[:zeros]
-            before[ones] = now[zeros:] | kind(1 << digit)
+            before[~ones] = now[:plane.zeros]
+            before[ones] = now[plane.zeros:] | kind(1 << digit)
             now = before
         return now.astype("<u4")
 
@@ -163,11 +180,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, id_column: str
     """Encode every whole text and write shard files to the table at ``path``.
 
     Shards follow each other in ascending id order, rows without an id first.
-    A null text is empty and leaves only its end id. Repeated rows are kept.
+    A null text is empty and leaves only its end id. Repeated rows are kept, and
+    rows with one id follow each other by their texts.
     Each row of the table is one shard, with the content of its file.
     """
     (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
      .mapInArrow(_pack_documents(tokenizer), FILE_SCHEMA).write.parquet(path))
 
