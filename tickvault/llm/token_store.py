@@ -41,7 +41,7 @@ def pack_shard(ids: np.ndarray) -> bytes:
         blocks = [compressor.compress(np.packbits(ones[i:i + BLOCK], bitorder="little").tobytes()) for i in starts]
         counts = np.cumsum([0, *(np.count_nonzero(ones[i:i + BLOCK]) for i in starts)])
         out += [counts.astype("<u8").tobytes(), np.array([len(x) for x in blocks], "<u4").tobytes(), *blocks]
-        now = np.concatenate((now[~ones], now[ones]))
+        now = np.concatenate((now.compress(~ones), now.compress(ones)))
     return b"".join(out)
 
 
@@ -140,8 +140,8 @@ class TokenShard:
         for digit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane.bits(), count=self.n, bitorder="little").view(bool)
             before = np.empty_like(now)
-            before[~ones] = now[:plane.zeros]
-            before[ones] = now[plane.zeros:] | kind(1 << digit)
+            before[np.flatnonzero(~ones)] = now[:plane.zeros]
+            before[np.flatnonzero(ones)] = now[plane.zeros:] | kind(1 << digit)
             now = before
         return now.astype("<u4")
 
