@@ -265,3 +265,19 @@ def test_chosen_intervals_give_the_same_bars_as_all_together(spark):
         chosen = tuple(intervals.BY_LABEL[label] for label in labels)
         assert {tuple(r) for r in resample_candles(bars, chosen).collect()} == {
             r for r in every if r[1] in {i.name for i in chosen}}
+
+
+def _many_minute_bars(spark, count):
+    price = F.lit(1).cast("decimal(20,9)")
+    return spark.range(count).select(
+        F.concat(F.lit("F"), F.col("id") % 50).alias("figi"),
+        F.timestamp_seconds(1704067200 + F.floor(F.col("id") / 50) * 60).cast("timestamp_ntz").alias("time"),
+        *[price.alias(f"{p}_price") for p in ("open", "high", "low", "close")],
+        F.lit(1).cast("bigint").alias("volume"), F.lit(intervals.MINUTE.name).alias("interval_type"))
+
+
+def test_a_task_resamples_a_bounded_number_of_minute_bars(spark):
+    out = resample_candles(_many_minute_bars(spark, 400_000)).where("interval_type = 'CANDLE_INTERVAL_2_MIN'")
+    tasks = out.groupBy(F.spark_partition_id()).agg(F.sum("volume").alias("minutes")).collect()
+    assert sum(t.minutes for t in tasks) == 400_000
+    assert max(t.minutes for t in tasks) <= 80_000
