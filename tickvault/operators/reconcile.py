@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault import intervals
-from tickvault.operators.resample import resample_candles
+from tickvault.operators.resample import BARS_A_TASK, resample_candles
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 SERIES_KEY = ["figi", "interval_type", "time"]
 
 
 def both_sides(candles: DataFrame) -> DataFrame:
-    """Loaded and derived bars side by side, in structs that are null where a side has none."""
+    """Loaded and derived bars side by side, in structs that are null where a side has none.
+
+    A task sorts the bars it compares, so there are more tasks when more bars are stored.
+    """
     values = [*PRICES, "volume"]
     coarser = candles.where(F.col("interval_type").isin([i.name for i in intervals.COARSER]))
     loaded = coarser.select(*SERIES_KEY, F.struct(*values).alias("loaded"))
     derived = resample_candles(candles).select(*SERIES_KEY, F.struct(*values).alias("derived"))
-    return loaded.join(derived, SERIES_KEY, "full_outer")
+    tasks = candles.count() // (4 * BARS_A_TASK) + 1
+    return loaded.repartition(tasks, *SERIES_KEY).join(derived.repartition(tasks, *SERIES_KEY), SERIES_KEY, "full_outer")
 
 
 def _same(names) -> Column:
