@@ -36,10 +36,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
+    """Documents that hold a benchmark item go.
+
+    Their ids are stored first. Spark then knows how few they are and sends them to
+    the documents, instead of sorting all texts by id.
+    """
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontamination.find_benchmark_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    path = new_work_dir(spark, "leaks")
+    decontamination.find_benchmark_items(docs, items).select("doc_id").distinct().write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
