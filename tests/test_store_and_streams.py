@@ -239,3 +239,13 @@ def test_a_new_store_writes_only_changed_months(spark, scratch):
     row = one.first()
     assert months == [f"interval_type={row.interval_type}/month={row.month}"]
     assert table.count() == before.count() and before.exceptAll(table).count() == 1 == table.where("volume = -7").count()
+
+
+def test_coarser_bars_are_the_same_after_one_batch_or_several(spark, scratch):
+    data = os.path.join(data_root(), "sf0.001")
+    feed = spark.read.parquet(f"{data}/candle_feed.parquet")
+    feed.repartition(2, "seq").write.parquet(f"{scratch}/landing")
+    once = streams.stream_resample(spark, data)
+    several = streams.stream_resample(spark, data, landing=f"{scratch}/landing", files_per_batch=1)
+    assert once.count() > 0
+    assert once.exceptAll(several).isEmpty() and several.exceptAll(once).isEmpty()
