@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.words import hash_windows, hash_words, mix, text_words
-from tickvault.session import checkpoint_root
+from tickvault.session import bound_batches, checkpoint_root
 
 BUCKETS = 1 << 20          # size of the table of item shingles
 BLOCKS = 4
@@ -142,7 +142,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_column: str = "do
     tables match nothing; rows without an id cannot be reported and are left
     out. Repeated rows give one result. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark = bound_batches(docs.sparkSession)
     checkpoint_root(spark)
     items = items.select(F.col(item_id_column).cast("long").alias("item_id"),
                          F.col(item_text_column).alias("item_text")).dropna().distinct()

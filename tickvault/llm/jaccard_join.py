@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
 from tickvault.llm.words import mix, shingle_set
-from tickvault.session import checkpoint_root, prepare
+from tickvault.session import bound_batches, checkpoint_root, prepare
 
 BUCKETS = 1 << 18          # size of the frequency sketch
 SLICE = 1 << 14            # buckets sent in one row
@@ -113,10 +113,9 @@ def _rare_shingles(width: int, percent: int, levels):
     schema = pa.schema([("shingle", pa.int64()), ("salt", pa.int32()), ("node", pa.int64()), ("size", pa.int32())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = levels.value
+        level, seen = levels.value, set()
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
-            seen: set[int] = set()
             for text in batch.column(0):
                 s = shingle_set(text.as_py(), width)
                 n = len(s)
@@ -294,7 +293,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     are links like any other and are all returned. A row with a null id is
     returned with a null component and links nothing. Other columns are ignored.
     """
-    spark = prepare(docs.sparkSession)
+    spark = bound_batches(prepare(docs.sparkSession))
     checkpoint_root(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     scanned = texts.mapInArrow(

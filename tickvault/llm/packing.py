@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.tokens import shared_encoder
-from tickvault.session import checkpoint_root
+from tickvault.session import bound_batches, checkpoint_root
 
 LENGTH = 4096
 COMBINED = 96              # most frequent lengths from which triples are formed
@@ -138,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col
     Every id is in exactly one piece. A null or empty text is its end id alone.
     Ids may be null or repeated; other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark = bound_batches(docs.sparkSession)
     checkpoint_root(spark)
     pieces = (docs.select(F.col(id_column).cast("long"), F.col(text_column))
               .mapInArrow(_cut(tokenizer, length), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")

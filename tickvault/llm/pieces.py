@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 REMEMBERED = 1_000_000     # pieces kept before the memory starts anew
+AT_ONCE = 1 << 14          # new pieces encoded in one call, as each takes far more memory there than its ids do
 
 OTHER, LETTER, SIGN, QUOTE, SPACE, LINE_END = range(6)
 
@@ -78,13 +79,15 @@ class PieceMemory:
         new = np.flatnonzero(places < 0)
         if len(new):
             learned = pieces.take(pa.array(new))
-            found = self.encode(learned.to_numpy(zero_copy_only=False).tolist())
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            sizes, ids = [], [self.ids]
+            for at in range(0, len(new), AT_ONCE):
+                found = self.encode(learned.slice(at, AT_ONCE).to_pylist())
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
             places[new] = len(self.known) + np.arange(len(new))
             self.known = pa.concat_arrays([self.known, learned])
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate(ids)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
         return places
 
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

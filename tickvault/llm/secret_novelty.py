@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.session import bound_batches
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -123,6 +125,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     and ``base_sha256``, a digest of the spans that the patterns alone find.
     A null text has no spans. Ids may be null or repeated; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     return (docs.select(F.col(id_column).cast("long"), F.col(text_column))
             .mapInArrow(_scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, "
                         "spans string, n_novel long"))
@@ -138,4 +141,5 @@ def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
             texts = (t.as_py() for t in batch.column(at))
             clean_ = [t and redact(t, secret_spans(t, compressor)) for t in texts]
             yield batch.set_column(at, batch.schema.field(at), pa.array(clean_, batch.schema.field(at).type))
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(clean, docs.schema)

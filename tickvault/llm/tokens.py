@@ -7,6 +7,7 @@ encoded whole, as a cut could go through the mark.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from functools import cache
 
@@ -49,5 +50,9 @@ class WordEncoder:
 
 @cache
 def shared_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs, so that later ones know most pieces."""
+    """One encoder for all tasks that a worker process runs, so that later ones know most pieces.
+
+    It stays on the task's own core: each thread of the tokenizer would keep memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.words import shingle_set
-from tickvault.session import checkpoint_root
+from tickvault.session import bound_batches, checkpoint_root
 
 MAX_TOXIC, MAX_CLEAN = 3000, 6000     # labelled documents that the lexicon is learned from
 SHORTEST, LONGEST = 4, 12             # characters of a learned word beginning
@@ -267,7 +267,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     abuse come together. Rows of ``labels`` without an id or label are ignored;
     without examples of both kinds the lexicon stays empty.
     """
-    checkpoint_root(docs.sparkSession)
+    checkpoint_root(bound_batches(docs.sparkSession))
     known = (labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label"))
              .dropna().distinct())
     draw = lambda value, n: known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
@@ -311,6 +311,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
                 if len(known) > 1_000_000:
                     known.clear()
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+    bound_batches(docs.sparkSession)
     return (docs.select(F.col(id_column).cast("long"), F.col(text_column))
             .mapInArrow(score, "doc_id long, score double"))
 
@@ -326,4 +327,5 @@ def keep_harmless(docs: DataFrame, model: ToxicityModel, toxic_from: float, text
                                          for t in batch.column(at)], pa.bool_()))
             if len(known) > 1_000_000:
                 known.clear()
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(keep, docs.schema)
